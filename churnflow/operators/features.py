@@ -110,12 +110,16 @@ def feature_columns(df: DataFrame, median_age: float, lo: float = config.AGE_MIN
     """The feature step's output for a given median age (see the module docstring)."""
     cols = set(df.columns)
     replaced: dict = {}
-    added: list = []
     if "bd" in cols:
         replaced["bd"] = impute_age("bd", median_age, lo, hi)
-        added.append(age_group(replaced["bd"]).alias("age_group"))
     if "gender" in cols:
         replaced["gender"] = clean_gender("gender")
+    # Two projections: the imputed age is computed once (it may hold a scalar subquery)
+    # and the age band reads the projected column.
+    base = df.select(*[replaced[c].alias(c) if c in replaced else F.col(c) for c in df.columns])
+    added: list = []
+    if "bd" in cols:
+        added.append(age_group("bd").alias("age_group"))
     for name, num, den, clipped in RATIO_FEATURES:
         if num in cols and den in cols:
             r = ratio(num, den, epsilon)
@@ -126,8 +130,7 @@ def feature_columns(df: DataFrame, median_age: float, lo: float = config.AGE_MIN
     if {"active_days_second_half", "active_days_first_half"} <= cols:
         added.append((F.col("active_days_second_half") - F.col("active_days_first_half"))
                      .alias("activity_trend_abs"))
-    base = [replaced[c].alias(c) if c in replaced else F.col(c) for c in df.columns]
-    return df.select(*base, *added)
+    return base.select("*", *added)
 
 
 class MissingAsConstant(Transformer, DefaultParamsReadable, DefaultParamsWritable):

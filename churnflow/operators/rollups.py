@@ -51,16 +51,25 @@ def _usage_aggregates() -> list[Column]:
     ]
 
 
-def _period_conditions(cutoff_num: Column) -> tuple[Column, Column]:
+_CUT = "_cutoff_num"
+
+
+def _with_cutoff(logs: DataFrame, cutoff_num: Column) -> DataFrame:
+    """The logs with the cutoff projected once as a column, so a scalar-subquery cutoff
+    is planned and evaluated once however many conditions use it."""
+    return logs.withColumn(_CUT, cutoff_num)
+
+
+def _period_conditions() -> tuple[Column, Column]:
     """``date < cutoff`` and ``date >= cutoff`` on the numeric yyyymmdd dates.
 
-    ``cutoff_num`` is the cutoff as a yyyymmdd number (see :func:`cutoff_as_number`).
-    Numeric order of valid yyyymmdd numbers is calendar order, so rows are compared
-    without parsing each date (computing the cutoff validates every date).  Undated
-    rows are in neither period.
+    The cutoff is the yyyymmdd number projected by :func:`_with_cutoff`.  Numeric order
+    of valid yyyymmdd numbers is calendar order, so rows are compared without parsing
+    each date (computing the cutoff validates every date).  Undated rows are in neither
+    period.
     """
     d = missing_as_null("date")
-    return d < cutoff_num, d >= cutoff_num
+    return d < F.col(_CUT), d >= F.col(_CUT)
 
 
 def cutoff_as_number(cutoff_date: Column) -> Column:
@@ -68,8 +77,8 @@ def cutoff_as_number(cutoff_date: Column) -> Column:
     return date_to_yyyymmdd(cutoff_date)
 
 
-def _period_aggregates(cutoff_num: Column, which: str) -> list[Column]:
-    older, recent = _period_conditions(cutoff_num)
+def _period_aggregates(which: str) -> list[Column]:
+    older, recent = _period_conditions()
     secs = missing_as_null("total_secs")
     out = []
     if which in ("older", "both"):
@@ -89,24 +98,25 @@ def usage_rollup(logs: DataFrame, key: str = config.KEY) -> DataFrame:
 
 def usage_activity(logs: DataFrame, cutoff_num: Column, key: str = config.KEY) -> DataFrame:
     """The overall usage rollup and both period rollups in one pass over the logs."""
-    return (logs.where(F.col(key).isNotNull()).groupBy(key)
-            .agg(*_usage_aggregates(), *_period_aggregates(cutoff_num, "both")))
+    return (_with_cutoff(logs.where(F.col(key).isNotNull()), cutoff_num).groupBy(key)
+            .agg(*_usage_aggregates(), *_period_aggregates("both")))
 
 
 def period_rollup(logs: DataFrame, cutoff_num: Column, which: str, key: str = config.KEY) -> DataFrame:
     """Activity of one period: dated rows and seconds played before (``older``) or on
     and after (``recent``) the cutoff.  Subscribers without rows in it are absent."""
-    older, recent = _period_conditions(cutoff_num)
+    older, recent = _period_conditions()
     cond = older if which == "older" else recent
-    return (logs.where(F.col(key).isNotNull() & cond).groupBy(key)
-            .agg(*_period_aggregates(cutoff_num, which)))
+    return (_with_cutoff(logs.where(F.col(key).isNotNull()), cutoff_num).where(cond).groupBy(key)
+            .agg(*_period_aggregates(which)))
 
 
 def period_split(logs: DataFrame, cutoff_num: Column) -> DataFrame:
     """Each dated log row with its period, ``older`` or ``recent``."""
-    older, _ = _period_conditions(cutoff_num)
-    return (logs.where(missing_as_null("date").isNotNull())
-            .withColumn("period", F.when(older, F.lit("older")).otherwise(F.lit("recent"))))
+    older, _ = _period_conditions()
+    return (_with_cutoff(logs.where(missing_as_null("date").isNotNull()), cutoff_num)
+            .withColumn("period", F.when(older, F.lit("older")).otherwise(F.lit("recent")))
+            .drop(_CUT))
 
 
 def parse_log_dates(logs: DataFrame) -> DataFrame:
