@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnflow import config
-from churnflow.functions.columns import label_to_integer
-from churnflow.operators.anchors import as_scalar, cutoff_number, snapshot_date
+from churnflow.functions.columns import date_to_yyyymmdd, label_to_integer
+from churnflow.operators.anchors import as_scalar, cutoff_number, snapshot_date, usage_cutoff
 from churnflow.operators.rollups import days_since, transaction_rollup, usage_activity
 from churnflow.sources.tables import ChurnInputs
 
@@ -44,32 +44,45 @@ INTEGER_COLUMNS = [
 ]
 
 
-def join_members(labels: DataFrame, members: DataFrame, key: str = config.KEY) -> DataFrame:
+def join_members(labels: DataFrame, members: DataFrame, key: str = config.KEY,
+                 by: list[str] | None = None) -> DataFrame:
     """Every label row with every member row of the same key (fan-out kept); a label
     without a member row keeps one row with NULL member columns."""
-    return labels.join(members, on=key, how="left")
+    return labels.join(members, on=[*(by or []), key], how="left")
 
 
-def payment_features(payments: DataFrame, key: str = config.KEY) -> DataFrame:
-    """The payment rollup with recency against the table-wide snapshot date."""
-    snapshot = as_scalar(snapshot_date(payments), "snapshot_date")
-    return (transaction_rollup(payments, key)
-            .withColumn("days_since_last_transaction", days_since(snapshot))
-            .drop("last_transaction_date"))
+def payment_features(payments: DataFrame, key: str = config.KEY, by: list[str] | None = None) -> DataFrame:
+    """The payment rollup with recency against the snapshot date: one date for the
+    whole table, or one per ``by`` group (then joined from a one-row-per-group table)."""
+    rollup = transaction_rollup(payments, key, by)
+    if by:
+        snaps = snapshot_date(payments.groupBy(*by), "transaction_date")
+        rollup = rollup.join(F.broadcast(snaps), on=by)
+        snapshot = F.col("snapshot_date")
+    else:
+        snapshot = as_scalar(snapshot_date(payments), "snapshot_date")
+    return (rollup.withColumn("days_since_last_transaction", days_since(snapshot))
+            .drop("last_transaction_date", "snapshot_date"))
 
 
 def usage_features(logs: DataFrame, lookback_days: int = config.LOOKBACK_DAYS,
-                   key: str = config.KEY) -> DataFrame:
-    """Overall and period usage rollups around the table-wide cutoff, in one pass."""
+                   key: str = config.KEY, by: list[str] | None = None) -> DataFrame:
+    """Overall and period usage rollups around the cutoff, in one pass.  The cutoff is
+    one date for the whole table, or one per ``by`` group."""
+    if by:
+        cuts = usage_cutoff(logs.groupBy(*by), lookback_days).select(
+            *by, date_to_yyyymmdd("cutoff_date").alias("_group_cutoff"))
+        return usage_activity(logs.join(F.broadcast(cuts), on=by), F.col("_group_cutoff"), key, by)
     return usage_activity(logs, cutoff_number(logs, lookback_days), key)
 
 
 def join_unfilled(inputs: ChurnInputs, lookback_days: int = config.LOOKBACK_DAYS,
-                  key: str = config.KEY) -> DataFrame:
+                  key: str = config.KEY, by: list[str] | None = None) -> DataFrame:
     """Labels left-joined to members and both rollups, before any fill."""
-    return (join_members(inputs.labels, inputs.members, key)
-            .join(payment_features(inputs.payments, key), on=key, how="left")
-            .join(usage_features(inputs.logs, lookback_days, key), on=key, how="left"))
+    keys = [*(by or []), key]
+    return (join_members(inputs.labels, inputs.members, key, by)
+            .join(payment_features(inputs.payments, key, by), on=keys, how="left")
+            .join(usage_features(inputs.logs, lookback_days, key, by), on=keys, how="left"))
 
 
 def fill_and_cast(df: DataFrame) -> DataFrame:
@@ -96,6 +109,11 @@ def fill_and_cast(df: DataFrame) -> DataFrame:
 
 
 def build_master(inputs: ChurnInputs, lookback_days: int = config.LOOKBACK_DAYS,
-                 key: str = config.KEY) -> DataFrame:
-    """The 22-column master table (plus any extra label or member columns)."""
-    return fill_and_cast(join_unfilled(inputs, lookback_days, key))
+                 key: str = config.KEY, by: list[str] | None = None) -> DataFrame:
+    """The 22-column master table (plus any extra label or member columns).
+
+    With ``by`` (for instance a landing batch column present in all four inputs), each
+    group is built on its own: keys match within a group and both anchor dates come
+    from the group's own rows.
+    """
+    return fill_and_cast(join_unfilled(inputs, lookback_days, key, by))

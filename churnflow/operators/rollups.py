@@ -23,11 +23,11 @@ def _zero_if_null(c: Column) -> Column:
     return F.coalesce(c, F.lit(0.0))
 
 
-def transaction_rollup(payments: DataFrame, key: str = config.KEY) -> DataFrame:
-    """Per subscriber: payments, amount paid, mean plan length, cancellations,
-    promotions and the date of the last payment."""
+def transaction_rollup(payments: DataFrame, key: str = config.KEY, by: list[str] | None = None) -> DataFrame:
+    """Per subscriber (within each ``by`` group, if any): payments, amount paid, mean
+    plan length, cancellations, promotions and the date of the last payment."""
     return (payments.where(F.col(key).isNotNull())
-            .groupBy(key)
+            .groupBy(*(by or []), key)
             .agg(F.count("payment_method_id").alias("total_transactions"),
                  _zero_if_null(F.sum(missing_as_null("actual_amount_paid"))).alias("total_payment"),
                  F.avg(missing_as_null("payment_plan_days")).alias("avg_plan_days"),
@@ -96,9 +96,14 @@ def usage_rollup(logs: DataFrame, key: str = config.KEY) -> DataFrame:
     return logs.where(F.col(key).isNotNull()).groupBy(key).agg(*_usage_aggregates())
 
 
-def usage_activity(logs: DataFrame, cutoff_num: Column, key: str = config.KEY) -> DataFrame:
-    """The overall usage rollup and both period rollups in one pass over the logs."""
-    return (_with_cutoff(logs.where(F.col(key).isNotNull()), cutoff_num).groupBy(key)
+def usage_activity(logs: DataFrame, cutoff_num: Column, key: str = config.KEY,
+                   by: list[str] | None = None) -> DataFrame:
+    """The overall usage rollup and both period rollups in one pass over the logs.
+
+    ``cutoff_num`` is a scalar (one cutoff for the table) or a column of ``logs``
+    (one cutoff per ``by`` group).
+    """
+    return (_with_cutoff(logs.where(F.col(key).isNotNull()), cutoff_num).groupBy(*(by or []), key)
             .agg(*_usage_aggregates(), *_period_aggregates("both")))
 
 
