@@ -164,33 +164,39 @@ def roc_points(df: DataFrame, score_col: str, label_col: str, group_cols: list[s
     return ranked.select(*group_cols, F.col("_score").alias("threshold"), fpr.alias("fpr"), tpr.alias("tpr"))
 
 
-def binned_auc(df: DataFrame, score_col: str, label_col: str, group_cols: list[str] | None = None,
-               bins: int = 4096, accuracy: int = 100000) -> DataFrame:
-    """Approximate ROC AUC per group from score quantile bins.
-
-    Scores are cut at approximate quantiles into at most ``bins`` ranges per group and
-    only per-range class counts are shuffled; pairs inside one range count half.  The
-    bin table is tiny, so the ordered sum over it is a small window.  ``rows`` is exact.
+def binned_auc(wide: DataFrame, features: list[str], label_col: str, bins: int = 1024,
+               relative_error: float = 1e-3) -> DataFrame:
+    """Approximate ROC AUC of each of ``features`` used alone as a score.
+
+    ``QuantileDiscretizer`` cuts every feature at approximate quantiles (one pass over
+    the table; only ``bins`` split points per feature reach the driver) and its
+    ``Bucketizer`` assigns bins by binary search in the JVM.  Only per-bin class counts
+    are shuffled; pairs inside one bin count half.  ``rows`` is exact.
     """
-    group_cols = list(group_cols or [])
-    s = missing_as_null(score_col)
+    from pyspark.ml.feature import QuantileDiscretizer
+
     label = F.col(label_col).cast("double")
-    clean = (df.select(*group_cols, s.alias("_score"), label.alias("_label"))
-             .where(F.col("_score").isNotNull() & F.col("_label").isin(0.0, 1.0)))
-    b = range_buckets(clean, "_score", group_cols, bins, accuracy)
-    counts = b.groupBy(*group_cols, _BUCKET).agg(
+    data = wide.select(*[missing_as_null(c).alias(c) for c in features], label.alias("_label")).where(
+        F.col("_label").isin(0.0, 1.0))
+    disc = QuantileDiscretizer(numBuckets=bins, inputCols=features, outputCols=[f"{c}__bin" for c in features],
+                               relativeError=relative_error, handleInvalid="keep")
+    binned = disc.fit(data).transform(data)
+    long = binned.select("_label", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).alias("value"), F.col(f"{c}__bin").alias("bin"))
+        for c in features])).alias("_f")).select("_f.*", "_label").where(F.col("value").isNotNull())
+    counts = long.groupBy("feature", "bin").agg(
         F.count_if(F.col("_label") == 1.0).alias("pos"),
         F.count_if(F.col("_label") == 0.0).alias("neg"))
-    before = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("feature").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     ranked = counts.withColumn("neg_before", F.coalesce(F.sum("neg").over(before), F.lit(0)))
     contrib = F.col("pos").cast("double") * (F.col("neg_before").cast("double") + F.col("neg") / 2.0)
-    agg = ranked.groupBy(*group_cols).agg(
+    agg = ranked.groupBy("feature").agg(
         F.sum(F.col("pos") + F.col("neg")).alias("rows"),
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
         F.sum(contrib).alias("_wins"))
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.col("_wins") / (F.col("positives").cast("double") * F.col("negatives").cast("double")))
-    return agg.select(*group_cols, "rows", "positives", "negatives", auc.alias("auc"))
+    return agg.select("feature", "rows", "positives", "negatives", auc.alias("auc"))
 
 
 def single_auc(df: DataFrame, score_col: str, label_col: str) -> Column:

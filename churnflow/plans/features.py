@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from churnflow import config
 from churnflow.functions.columns import (
-    age_group, category_level, clean_gender, impute_age, missing_as_null, valid_age)
+    age_group, category_level, clean_gender, impute_age, label_to_integer, missing_as_null, valid_age)
 from churnflow.operators.features import feature_columns, fitted_median_age
 from churnflow.operators.master import join_members
 from churnflow.operators.model import labelled_rows
@@ -120,9 +120,24 @@ def feature_table(master: DataFrame) -> DataFrame:
     return feature_columns(master, fitted_median_age(master).select("median_age").scalar())
 
 
+def master_ages(spark: SparkSession, tables_dir: str, labelled_only: bool = False) -> DataFrame:
+    """The ``bd`` column of the master rows, from labels and members alone.
+
+    The master table left-joins one-row-per-subscriber rollups onto the label-member
+    rows, so its ages are exactly those of the label-member join; the median needs no
+    rollup.
+    """
+    inputs = read_inputs(spark, tables_dir)
+    rows = join_members(inputs.labels, inputs.members)
+    if labelled_only:
+        rows = rows.where(label_to_integer("is_churn").isin(0, 1))
+    return rows.select("bd")
+
+
 def feature_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The master table with imputed ages, age bands, clean gender, ratios and trends."""
-    return feature_table(master_table(spark, tables_dir))
+    median = fitted_median_age(master_ages(spark, tables_dir)).select("median_age").scalar()
+    return feature_columns(master_table(spark, tables_dir), median)
 
 
 def _r(a: str, b: str) -> str:
@@ -243,8 +258,8 @@ def fitted_feature_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the feature step learns on the labelled master rows: the median age and the
     number of levels of each category column."""
     rows = labelled_rows(master_table(spark, tables_dir))
-    median = fitted_median_age(rows).select("median_age")
-    feats = feature_columns(rows, median.scalar())
+    median = fitted_median_age(master_ages(spark, tables_dir, labelled_only=True)).select("median_age")
+    feats = feature_columns(rows.select(*CATEGORY_FEATURES[:3], "bd"), median.scalar())
     counts = feats.agg(*[F.count_distinct(category_level(c)).alias(f"{c}_levels")
                          for c in CATEGORY_FEATURES])
     return median.crossJoin(counts)

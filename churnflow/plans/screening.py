@@ -53,8 +53,8 @@ def roc_auc_of_feature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_roc_auc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ROC AUC of each numeric feature from per-feature score quantile bins; ``rows`` is
     exact, ``auc`` approximate, for tables where the exact ranking is too costly."""
-    long = long_features(_labelled_features(spark, tables_dir), NUMERIC_FEATURES)
-    return binned_auc(long, "value", config.LABEL, ["feature"]).select("feature", "rows", "auc")
+    return binned_auc(_labelled_features(spark, tables_dir), NUMERIC_FEATURES, config.LABEL).select(
+        "feature", "rows", "auc")
 
 
 _LONG = " UNION ALL ".join(

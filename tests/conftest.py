@@ -47,7 +47,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     # Tests own their shared folder; a cluster names one in its configuration.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="churnflow-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="churnflow-tests-"))
     yield session
 
 
