@@ -139,7 +139,7 @@ def transaction_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transaction_rollup(read_table(spark, tables_dir, "payments"))
 
 
-_PAY = f"""
+PAYMENTS_CTE = f"""
 pay AS (
   SELECT msno, payment_method_id,
          {sql_num('payment_plan_days')} AS plan_days,
@@ -156,7 +156,7 @@ tx AS (
   FROM pay GROUP BY msno)"""
 
 TRANSACTION_ROLLUP_SQL = f"""
-WITH {_PAY}
+WITH {PAYMENTS_CTE}
 SELECT msno, total_transactions, CAST(total_payment AS DOUBLE) AS total_payment, avg_plan_days,
        CAST(total_cancel_count AS DOUBLE) AS total_cancel_count, promo_transaction_count,
        last_transaction_date
@@ -173,7 +173,7 @@ def days_since_last_payment_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 DAYS_SINCE_LAST_PAYMENT_SQL = f"""
-WITH {_PAY}
+WITH {PAYMENTS_CTE}
 SELECT msno, CAST(date_diff('day', last_transaction_date, snapshot) AS BIGINT) AS days_since_last_transaction
 FROM tx, snap
 """
@@ -184,7 +184,7 @@ def usage_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usage_rollup(read_table(spark, tables_dir, "user_logs"))
 
 
-_USAGE = f"""
+USAGE_CTE = f"""
 {_LOG_DATES},
 usage AS (
   SELECT msno,
@@ -202,7 +202,7 @@ usage AS (
   FROM logs, cut GROUP BY msno)"""
 
 USAGE_ROLLUP_SQL = f"""
-WITH {_USAGE}
+WITH {USAGE_CTE}
 SELECT msno, CAST(total_secs_played AS DOUBLE) AS total_secs_played,
        CAST(total_unique_songs AS DOUBLE) AS total_unique_songs,
        CAST(total_songs_played AS DOUBLE) AS total_songs_played,
@@ -218,7 +218,7 @@ def older_period_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 OLDER_PERIOD_ROLLUP_SQL = f"""
-WITH {_USAGE}
+WITH {USAGE_CTE}
 SELECT msno, active_days_first_half, CAST(total_secs_first_half AS DOUBLE) AS total_secs_first_half
 FROM usage WHERE active_days_first_half > 0
 """
@@ -231,7 +231,7 @@ def recent_period_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 RECENT_PERIOD_ROLLUP_SQL = f"""
-WITH {_USAGE}
+WITH {USAGE_CTE}
 SELECT msno, active_days_second_half, CAST(total_secs_second_half AS DOUBLE) AS total_secs_second_half
 FROM usage WHERE active_days_second_half > 0
 """
@@ -265,7 +265,7 @@ def payment_summary_per_label_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 PAYMENT_SUMMARY_PER_LABEL_SQL = f"""
-WITH {_PAY}
+WITH {PAYMENTS_CTE}
 SELECT l.msno, CAST(coalesce(trunc({sql_num('l.is_churn')}), -1) AS BIGINT) AS is_churn,
        CAST(coalesce(tx.total_payment, 0) AS DOUBLE) AS total_payment,
        CAST(trunc(coalesce(tx.total_cancel_count, 0)) AS BIGINT) AS total_cancel_count,
@@ -302,7 +302,7 @@ def _folder_key(tables_dir: str) -> str:
 
 
 MASTER_TABLE_SQL = f"""
-WITH {_PAY}, {_USAGE}
+WITH {PAYMENTS_CTE}, {USAGE_CTE}
 SELECT l.msno,
        CAST(coalesce(trunc({sql_num('l.is_churn')}), -1) AS BIGINT) AS is_churn,
        m.city, m.bd, m.gender, m.registered_via, m.registration_init_time,
