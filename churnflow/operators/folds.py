@@ -4,11 +4,11 @@ Rows are ordered within each label by a seeded hash of their content; the i-th r
 label (from 0) goes to fold ``i % k + 1``, so within each label fold sizes differ by at
 most one and the assignment does not depend on row order or partitioning.
 
-The order is (bucket, hash) with ``bucket = hash mod buckets``: each (label, bucket)
-group is ranked on its own and shifted by the rows of the label's earlier buckets,
-taken from a small table of group counts (at most 2 x ``buckets`` rows, broadcast).
-The result equals ranking each label in one window, without moving a label's rows
-into one task.
+The order is the 64-bit hash itself.  Its top bits split it into ordered ranges
+(buckets): each (label, bucket) group is ranked on its own and shifted by the rows of
+the label's earlier buckets, taken from a small table of group counts (at most
+2 x ``buckets`` rows, broadcast).  The result equals ranking each label in one window,
+without moving a label's rows into one task, and does not depend on the bucket count.
 """
 
 from __future__ import annotations
@@ -26,8 +26,10 @@ def stratified_folds(df: DataFrame, k: int = config.N_SPLITS, seed: int = config
     if buckets is None:
         parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
         buckets = max(1, 2 * parts)
+    bits = max(1, (int(buckets) - 1).bit_length())
     h = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in df.columns])
-    base = df.withColumn("_fold_hash", h).withColumn("_fold_bucket", F.pmod(F.col("_fold_hash"), F.lit(buckets)))
+    # An arithmetic shift keeps the order of the signed hash: bucket order = hash order.
+    base = df.withColumn("_fold_hash", h).withColumn("_fold_bucket", F.shiftright(F.col("_fold_hash"), 64 - bits))
     counts = base.groupBy(label, "_fold_bucket").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(label).orderBy("_fold_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(label, "_fold_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))

@@ -109,3 +109,15 @@ def master_for_landing_batch_job(spark: SparkSession, tables_dir: str) -> DataFr
     """Per landing batch, the 22-column master table built from its raw CSV lines alone."""
     out = stable_dir(spark, "landing-master", _folder_key(tables_dir))
     return master_for_landing_batches(spark, _raw(spark, tables_dir), out)
+
+
+def parquet_zstd_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the listening logs as ZSTD Parquet into a folder (replacing what it held)
+    and return the folder read back."""
+    logs = read_table(spark, tables_dir, "user_logs")
+    path = stable_dir(spark, "sink", _folder_key(tables_dir), "user_logs.parquet")
+    write_zstd_parquet(logs, path)
+    return spark.read.parquet(path)
+
+
+PARQUET_ZSTD_SINK_SQL = "SELECT * FROM user_logs"

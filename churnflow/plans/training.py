@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from churnflow import config
 from churnflow.operators.folds import stratified_folds
 from churnflow.operators.model import BoostingSettings, fit_churn_model, labelled_rows, score
-from churnflow.operators.ranking import exact_auc
+from churnflow.operators.ranking import exact_auc, roc_points
 from churnflow.plans.common import input_fingerprint, log, path_exists
 from churnflow.plans.master import example_row, master_table, write_master
 from churnflow.session import stable_dir
@@ -202,10 +202,14 @@ def out_of_fold_predictions_job(spark: SparkSession, tables_dir: str) -> DataFra
     return latest_run(spark, tables_dir).out_of_fold(spark)
 
 
+def mean_fold_auc_of(folds: DataFrame) -> DataFrame:
+    """The plain mean of the fold AUCs, each fold weighted equally."""
+    return folds.agg(F.count(F.lit(1)).alias("folds"), F.avg("auc").alias("mean_auc"))
+
+
 def mean_fold_auc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The unweighted mean of the five fold AUCs."""
-    folds = latest_run(spark, tables_dir).folds(spark)
-    return folds.agg(F.count(F.lit(1)).alias("folds"), F.avg("auc").alias("mean_auc"))
+    return mean_fold_auc_of(latest_run(spark, tables_dir).folds(spark))
 
 
 def confusion_matrix_of(scored: DataFrame, score_col: str = "score", threshold: float = config.THRESHOLD) -> DataFrame:
@@ -226,8 +230,11 @@ def confusion_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def precision_at_threshold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision and recall of the out-of-fold predictions at threshold 0.5."""
-    oof = latest_run(spark, tables_dir).out_of_fold(spark)
-    t = config.THRESHOLD
+    return precision_at(latest_run(spark, tables_dir).out_of_fold(spark))
+
+
+def precision_at(oof: DataFrame, t: float = config.THRESHOLD) -> DataFrame:
+    """tp, fp, positives, precision and recall of ``score > t``."""
     pos = F.col("score") > t
     agg = oof.agg(F.count_if(pos & (F.col(config.LABEL) == 1)).alias("tp"),
                   F.count_if(pos & (F.col(config.LABEL) == 0)).alias("fp"),
@@ -239,15 +246,19 @@ def precision_at_threshold_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def model_roc_curve_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ROC curve of the pooled out-of-fold scores."""
-    from churnflow.operators.ranking import roc_points
-    oof = latest_run(spark, tables_dir).out_of_fold(spark)
-    return roc_points(oof, "score", config.LABEL).select("threshold", "fpr", "tpr")
+    return roc_points(latest_run(spark, tables_dir).out_of_fold(spark), "score", config.LABEL).select(
+        "threshold", "fpr", "tpr")
 
 
 def feature_importance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The final model's features ranked by their share of the total split gain."""
+    return feature_importance_of(spark, latest_run(spark, tables_dir).model())
+
+
+def feature_importance_of(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    """Model features with their importance and rank (ties broken by name)."""
     from churnflow.operators.model import feature_importances
-    pairs = feature_importances(latest_run(spark, tables_dir).model())
+    pairs = feature_importances(model)
     ordered = sorted(pairs, key=lambda p: (-p[1], p[0]))
     rows = [(name, weight, i + 1) for i, (name, weight) in enumerate(ordered)]
     return spark.createDataFrame(rows, "feature STRING, importance DOUBLE, rank BIGINT")
@@ -255,7 +266,11 @@ def feature_importance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_boosted_trees_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The final model's churn probability for every row it was trained on."""
-    run = latest_run(spark, tables_dir)
+    return training_scores(spark, latest_run(spark, tables_dir))
+
+
+def training_scores(spark: SparkSession, run: TrainingRun) -> DataFrame:
+    """The run's final model applied to its own training rows."""
     rows = run.training_rows(spark).drop("fold")
     return score(run.model(), rows, [config.KEY, config.LABEL]).select(
         config.KEY, config.LABEL, F.col("churn_probability").alias("train_score"))

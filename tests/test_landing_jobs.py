@@ -124,3 +124,14 @@ def test_master_for_landing_batch_matches_sql(spark, tables, tmp_path):
     rows = [tuple(r) for r in got.collect()]
     assert len(rows) == len(expected)
     assert sorted(map(_rounded, rows), key=str) == sorted(map(_rounded, expected), key=str)
+
+
+def test_parquet_zstd_sink_round_trip(spark, tables):
+    from tests.oracle import assert_matches
+    first = landing.parquet_zstd_sink_job(spark, tables)
+    assert_matches(first, tables, landing.PARQUET_ZSTD_SINK_SQL)
+    rows = first.count()
+    again = landing.parquet_zstd_sink_job(spark, tables)
+    assert again.count() == rows
+    files = [f for f in again.inputFiles() if f.endswith(".parquet")]
+    assert files and all(".zstd." in f for f in files)
