@@ -35,7 +35,9 @@ def range_buckets(df: DataFrame, order_col: str, group_cols: list[str], buckets:
 
     Split points are approximate quantiles of ``order_col`` per group: one row per
     group with at most ``buckets - 1`` values, joined back by broadcast (its size is
-    bounded by groups x buckets, not by the data).
+    bounded by groups x buckets, not by the data).  A row's bucket is the number of
+    split points below its value, found by a binary search written as a fixed number
+    of built-in expressions (log2 of the bucket count), so it stays in generated code.
     """
     n = _bucket_count(df, buckets)
     if n == 1:
@@ -45,8 +47,12 @@ def range_buckets(df: DataFrame, order_col: str, group_cols: list[str], buckets:
               .agg(F.array_distinct(F.percentile_approx(order_col, probs, accuracy)).alias("_splits")))
     joined = df.join(F.broadcast(splits), on=group_cols) if group_cols else df.crossJoin(F.broadcast(splits))
     value = F.col(order_col)
-    bucket = F.size(F.filter("_splits", lambda s: s < value))
-    return joined.withColumn(_BUCKET, bucket).drop("_splits")
+    out = joined.withColumn(_BUCKET, F.lit(0))
+    for k in reversed(range(max(1, (n - 1).bit_length()))):
+        candidate = F.col(_BUCKET) + F.lit(1 << k)
+        below = F.try_element_at(F.col("_splits"), candidate) < value
+        out = out.withColumn(_BUCKET, F.when(below, candidate).otherwise(F.col(_BUCKET)))
+    return out.drop("_splits")
 
 
 def prefix_sums(df: DataFrame, order_col: str, sum_cols: list[str], group_cols: list[str] | None = None,
