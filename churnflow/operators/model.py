@@ -40,8 +40,8 @@ class BoostingSettings:
     random_state: int = config.RANDOM_STATE
     min_rows_per_leaf: int = config.MIN_ROWS_PER_LEAF
     max_bins: int = config.MAX_BINS
-    checkpoint_interval: int = 10
-    cache_node_ids: bool = True
+    checkpoint_interval: int = 50
+    cache_node_ids: bool = False
 
     @property
     def max_depth(self) -> int:
@@ -50,6 +50,11 @@ class BoostingSettings:
             depth += 1
         return depth
 
+    def identity(self) -> tuple:
+        """The settings that change the fitted model (not how the fit is executed)."""
+        return (self.n_estimators, self.learning_rate, self.num_leaves, self.random_state,
+                self.min_rows_per_leaf, self.max_bins)
+
     def as_report(self) -> dict[str, float]:
         return {"n_estimators": float(self.n_estimators), "learning_rate": float(self.learning_rate),
                 "num_leaves": float(self.num_leaves), "random_state": float(self.random_state)}

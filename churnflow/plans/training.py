@@ -86,7 +86,7 @@ def model_store(spark: SparkSession, tables_dir: str, settings: BoostingSettings
                 k: int = config.N_SPLITS, seed: int = config.RANDOM_STATE) -> str:
     """The model store folder of one input folder and learner settings."""
     paths = [table_path(tables_dir, t) for t in INPUT_TABLES]
-    return stable_dir(spark, "models", input_fingerprint(spark, paths, settings, k, seed))
+    return stable_dir(spark, "models", input_fingerprint(spark, paths, settings.identity(), k, seed))
 
 
 def history_path(spark: SparkSession) -> str:
@@ -102,7 +102,7 @@ def train_churn_model(spark: SparkSession, tables_dir: str, settings: BoostingSe
     total_rows, _ = write_master(master_table(spark, tables_dir), f"{run.run_dir}/master.parquet")
     used = labelled_rows(run.master(spark))
     stratified_folds(used, k, seed).write.mode("overwrite").parquet(f"{run.run_dir}/folded.parquet")
-    folded = run.training_rows(spark).persist()
+    folded = _sized(run.training_rows(spark)).persist()
     try:
         input_rows = folded.count()
         if input_rows == 0:
@@ -161,6 +161,15 @@ def train_churn_model(spark: SparkSession, tables_dir: str, settings: BoostingSe
     return run
 
 
+def _sized(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
+    """Fewer, fuller partitions for the learner: every tree level is one pass over the
+    data, and on small tables the per-task overhead of many near-empty partitions is
+    most of its cost.  Partitions are only merged (no shuffle), never split."""
+    rows = df.count()
+    wanted = max(1, -(-rows // rows_per_partition))
+    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
+
+
 def latest_run(spark: SparkSession, tables_dir: str, settings: BoostingSettings = BoostingSettings(),
                k: int = config.N_SPLITS, seed: int = config.RANDOM_STATE) -> TrainingRun:
     """The latest completed run for these inputs and settings, training one if needed."""
