@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnflow.operators.master import MASTER_COLUMNS, build_master
-from churnflow.plans.common import log
+from churnflow.plans.common import delete_own_path, log
 from churnflow.session import stable_dir, work_dir
 from churnflow.sources.ingest import (
     IngestStopped, TABLES, ingest_landing, read_ingested_table, write_zstd_parquet)
@@ -80,6 +80,7 @@ def restart_ingest_after_stop_job(spark: SparkSession, tables_dir: str) -> DataF
             written[(str(r["batch"]), table)] = r["count"]
     if {k: v for k, v in expected.items() if v} != written:
         raise RuntimeError(f"restarted ingest differs from one run: {written} != {expected}")
+    delete_own_path(spark, out)
     return report
 
 
