@@ -25,15 +25,20 @@ def snapshot_date(payments: DataFrame, date_col: str = "transaction_date") -> Da
 
 
 def usage_cutoff(logs: DataFrame, lookback_days: int = config.LOOKBACK_DAYS,
-                 date_col: str = "date") -> DataFrame:
-    """One row: the latest log date and that date minus ``lookback_days``.
-
-    Every log date is parsed, so an impossible calendar date anywhere fails the job;
-    this also validates the numeric date comparisons the period rollups use.
+                 date_col: str = "date", by: list[str] | None = None) -> DataFrame:
+    """One row (per ``by`` group): the latest log date and that date minus
+    ``lookback_days``.
+
+    Every distinct log date is parsed, so an impossible calendar date anywhere fails the
+    job; this also validates the numeric date comparisons the period rollups use.  The
+    dates are made distinct first (a partial aggregate in every task), so the parsing
+    costs a few values per task rather than one per row.
     """
-    latest = F.max(parse_yyyymmdd(date_col))
-    return logs.agg(latest.alias("latest_log_date"),
-                    F.date_sub(latest, lookback_days).alias("cutoff_date"))
+    by = list(by or [])
+    dates = logs.select(*by, missing_as_null(date_col).alias("_d")).where(F.col("_d").isNotNull()).distinct()
+    latest = F.max(parse_yyyymmdd("_d"))
+    grouped = dates.groupBy(*by) if by else dates
+    return grouped.agg(latest.alias("latest_log_date"), F.date_sub(latest, lookback_days).alias("cutoff_date"))
 
 
 def cutoff_number(logs: DataFrame, lookback_days: int = config.LOOKBACK_DAYS) -> Column:

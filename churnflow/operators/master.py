@@ -70,7 +70,7 @@ def usage_features(logs: DataFrame, lookback_days: int = config.LOOKBACK_DAYS,
     """Overall and period usage rollups around the cutoff, in one pass.  The cutoff is
     one date for the whole table, or one per ``by`` group."""
     if by:
-        cuts = usage_cutoff(logs.groupBy(*by), lookback_days).select(
+        cuts = usage_cutoff(logs, lookback_days, by=by).select(
             *by, date_to_yyyymmdd("cutoff_date").alias("_group_cutoff"))
         return usage_activity(logs.join(F.broadcast(cuts), on=by), F.col("_group_cutoff"), key, by)
     return usage_activity(logs, cutoff_number(logs, lookback_days), key)
