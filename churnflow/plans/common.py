@@ -1,62 +1,12 @@
-"""Helpers shared by the jobs: input fingerprints, folders and run logging."""
+"""Helpers of the jobs: DuckDB text for the SQL statements and table shapes."""
 
 from __future__ import annotations
 
-import hashlib
-import logging
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
+from churnflow.storage import delete_own_path, input_fingerprint, log, path_exists, rename_path
 
-log = logging.getLogger("churnflow")
-
-
-def input_fingerprint(spark: SparkSession, paths: list[str], *extra: object) -> str:
-    """A short hash of the input files (names, sizes, modification times) and ``extra``.
-
-    Used to key stored results (the trained model of a table folder, for instance), so
-    changed inputs never reuse results of old ones.  Only file metadata is read.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts: list[str] = []
-    for p in sorted(paths):
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            parts.append(f"{p}:absent")
-            continue
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            st = files.next()
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    parts.extend(repr(e) for e in extra)
-    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
-
-
-def path_exists(spark: SparkSession, p: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(p)
-    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
-
-
-def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomic rename on file systems that support it (HDFS, local); False if it failed."""
-    jvm = spark.sparkContext._jvm
-    s, d = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
-    fs = s.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    parent = d.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    return bool(fs.rename(s, d))
-
-
-def delete_own_path(spark: SparkSession, p: str) -> None:
-    """Delete a folder this run created itself (staging output), recursively."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(p)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(path):
-        fs.delete(path, True)
+__all__ = ["delete_own_path", "input_fingerprint", "log", "path_exists", "rename_path", "shape", "sql_num"]
 
 
 def sql_num(column: str) -> str:

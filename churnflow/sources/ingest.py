@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnflow.plans.common import log
+from churnflow.storage import log
 from churnflow.sources.landing import landing_table, with_batch
 from churnflow.sources.tables import LANDING_FILES
 
