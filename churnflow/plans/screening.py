@@ -5,15 +5,17 @@ the ROC curve of payment recency and churn rates by segment.  Each job takes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnflow import config
 from churnflow.functions.columns import category_level
+from churnflow.operators.anchors import as_scalar, snapshot_date
 from churnflow.operators.model import labelled_rows
 from churnflow.operators.ranking import binned_auc, exact_auc, roc_points
 from churnflow.plans.features import FEATURES_CTE, feature_table_job
 from churnflow.plans.master import MASTER_CTE, master_table
+from churnflow.sources.tables import read_table
 
 # Numeric columns of the feature table, in table order (everything but the key, the
 # label and the four category columns).
@@ -124,3 +126,48 @@ SELECT dimension, level, count(*) AS rows, count(*) FILTER (WHERE is_churn = 1)
        (count(*) FILTER (WHERE is_churn = 1)) / count(*)::DOUBLE AS churn_rate
 FROM s GROUP BY 1, 2
 """
+
+
+# Tenure bands in whole days from sign-up to the payment snapshot: [lower, upper) and label.
+TENURE_BANDS = [(0, 365, "0-1y"), (365, 730, "1-2y"), (730, 1826, "2-5y"), (1826, 3652, "5-10y")]
+TENURE_LONG = "10y+"
+TENURE_UNKNOWN = "unknown"
+
+
+def tenure_band(days: Column) -> Column:
+    """Band of a tenure in days; missing or negative tenures are ``unknown``."""
+    out = F.when(days.isNull() | (days < 0), F.lit(TENURE_UNKNOWN))
+    for lower, upper, label in TENURE_BANDS:
+        out = out.when((days >= lower) & (days < upper), F.lit(label))
+    return out.otherwise(F.lit(TENURE_LONG))
+
+
+def churn_rate_by_tenure_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn rate of labelled master rows by time since sign-up, measured in days from
+    the registration date to the payment snapshot date.  Registration dates that are not
+    real calendar dates (or missing) fall in the ``unknown`` band."""
+    snapshot = as_scalar(snapshot_date(read_table(spark, tables_dir, "payments")), "snapshot_date")
+    master = labelled_rows(master_table(spark, tables_dir))
+    reg = F.col("registration_init_time")
+    text = F.when(reg == F.floor(reg), reg.cast("long").cast("string"))
+    days = F.datediff(snapshot, F.try_to_date(text, "yyyyMMdd"))
+    return (master.withColumn("tenure_band", tenure_band(days))
+            .groupBy("tenure_band")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(config.LABEL) == 1).alias("churners"))
+            .withColumn("churn_rate", F.col("churners") / F.col("rows")))
+
+
+CHURN_RATE_BY_TENURE_SQL = f"""
+WITH {MASTER_CTE},
+snap2 AS (SELECT max(CASE WHEN CAST(transaction_date AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE transaction_date END)
+                 AS m FROM payments),
+t AS (SELECT is_churn,
+             date_diff('day', try_strptime(CAST(CAST(registration_init_time AS BIGINT) AS VARCHAR), '%Y%m%d')::DATE,
+                       strptime(CAST(CAST(m AS BIGINT) AS VARCHAR), '%Y%m%d')::DATE) AS d
+      FROM master, snap2 WHERE is_churn IN (0, 1)),
+b AS (SELECT is_churn, CASE WHEN d IS NULL OR d < 0 THEN 'unknown' WHEN d < 365 THEN '0-1y' WHEN d < 730 THEN '1-2y'
+                            WHEN d < 1826 THEN '2-5y' WHEN d < 3652 THEN '5-10y' ELSE '10y+' END AS tenure_band FROM t)
+SELECT tenure_band, count(*) AS rows, count(*) FILTER (WHERE is_churn = 1) AS churners,
+       (count(*) FILTER (WHERE is_churn = 1)) / count(*)::DOUBLE AS churn_rate
+FROM b GROUP BY 1
+"""

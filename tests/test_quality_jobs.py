@@ -19,6 +19,7 @@ CASES = [
     (screening.roc_auc_of_feature_job, screening.ROC_AUC_OF_FEATURE_SQL),
     (screening.roc_curve_of_feature_job, screening.ROC_CURVE_OF_FEATURE_SQL),
     (screening.churn_rate_by_segment_job, screening.CHURN_RATE_BY_SEGMENT_SQL),
+    (screening.churn_rate_by_tenure_job, screening.CHURN_RATE_BY_TENURE_SQL),
 ]
 
 
