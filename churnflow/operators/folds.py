@@ -22,19 +22,28 @@ from churnflow import config
 def stratified_folds(df: DataFrame, k: int = config.N_SPLITS, seed: int = config.RANDOM_STATE,
                      label: str = config.LABEL, buckets: int | None = None,
                      fold_col: str = "fold") -> DataFrame:
-    """``df`` with ``fold`` in 1..k, stratified by ``label`` and seeded by ``seed``."""
+    """``df`` with ``fold`` in 1..k, stratified by ``label`` and seeded by ``seed``.
+
+    Identical rows are counted first (a partial aggregate before the shuffle), so a
+    group of copies - even a third of all rows - is one row while ranks are assigned;
+    its copies then take consecutive ranks and so spread over the folds.
+    """
     if buckets is None:
         parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
         buckets = max(1, 2 * parts)
     bits = max(1, (int(buckets) - 1).bit_length())
-    h = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in df.columns])
+    columns = df.columns
+    copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    h = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in columns])
     # An arithmetic shift keeps the order of the signed hash: bucket order = hash order.
-    base = df.withColumn("_fold_hash", h).withColumn("_fold_bucket", F.shiftright(F.col("_fold_hash"), 64 - bits))
-    counts = base.groupBy(label, "_fold_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    base = copies.withColumn("_fold_hash", h).withColumn("_fold_bucket", F.shiftright(F.col("_fold_hash"), 64 - bits))
+    counts = base.groupBy(label, "_fold_bucket").agg(F.sum("_copies").alias("_n"))
     earlier = Window.partitionBy(label).orderBy("_fold_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(label, "_fold_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(label, "_fold_bucket").orderBy("_fold_hash")
+    order = [F.col("_fold_hash")] + [F.col(c) for c in columns]
+    within = Window.partitionBy(label, "_fold_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     ranked = base.join(F.broadcast(offsets), [label, "_fold_bucket"]).withColumn(
-        "_rank", F.col("_offset") + F.row_number().over(within) - 1)
-    return ranked.withColumn(fold_col, (F.pmod(F.col("_rank"), F.lit(k)) + 1).cast("long")).drop(
-        "_fold_hash", "_fold_bucket", "_offset", "_rank")
+        "_start", F.col("_offset") + F.coalesce(F.sum("_copies").over(within), F.lit(0)))
+    expanded = ranked.withColumn("_i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1)))
+    rank = F.col("_start") + F.col("_i")
+    return expanded.select(*columns, (F.pmod(rank, F.lit(k)) + 1).cast("long").alias(fold_col))
