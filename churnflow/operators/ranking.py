@@ -45,7 +45,10 @@ def range_buckets(df: DataFrame, order_col: str, group_cols: list[str], buckets:
     probs = [i / n for i in range(1, n)]
     splits = (df.groupBy(*group_cols)
               .agg(F.array_distinct(F.percentile_approx(order_col, probs, accuracy)).alias("_splits")))
-    joined = df.join(F.broadcast(splits), on=group_cols) if group_cols else df.crossJoin(F.broadcast(splits))
+    if group_cols:
+        joined = df.join(F.broadcast(splits), on=group_cols)
+    else:
+        joined = df.withColumn("_splits", splits.select("_splits").scalar())
     value = F.col(order_col)
     out = joined.withColumn(_BUCKET, F.lit(0))
     for k in reversed(range(max(1, (n - 1).bit_length()))):

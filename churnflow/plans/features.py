@@ -258,11 +258,11 @@ def fitted_feature_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the feature step learns on the labelled master rows: the median age and the
     number of levels of each category column."""
     rows = labelled_rows(master_table(spark, tables_dir))
-    median = fitted_median_age(master_ages(spark, tables_dir, labelled_only=True)).select("median_age")
-    feats = feature_columns(rows.select(*CATEGORY_FEATURES[:3], "bd"), median.scalar())
+    median = fitted_median_age(master_ages(spark, tables_dir, labelled_only=True)).select("median_age").scalar()
+    feats = feature_columns(rows.select(*CATEGORY_FEATURES[:3], "bd"), median)
     counts = feats.agg(*[F.count_distinct(category_level(c)).alias(f"{c}_levels")
                          for c in CATEGORY_FEATURES])
-    return median.crossJoin(counts)
+    return counts.select(median.alias("median_age"), *[f"{c}_levels" for c in CATEGORY_FEATURES])
 
 
 FITTED_FEATURE_STATE_SQL = f"""

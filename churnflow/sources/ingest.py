@@ -50,8 +50,7 @@ def ingest_report(raw: DataFrame) -> DataFrame:
     present = files.select("batch", mapping[F.col("file_name")].alias("table_name"), "rows").where(
         F.col("table_name").isNotNull())
     batches = with_batch(raw).select("batch").distinct()
-    expected = batches.crossJoin(
-        raw.sparkSession.createDataFrame([(t,) for t in TABLES], "table_name STRING"))
+    expected = batches.select("batch", F.explode(F.array(*[F.lit(t) for t in TABLES])).alias("table_name"))
     return (expected.join(present, ["batch", "table_name"], "left")
             .select("batch", "table_name",
                     F.when(F.col("rows").isNotNull(), F.lit("written")).otherwise(F.lit("skipped")).alias("status"),
