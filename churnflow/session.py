@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "churnflow", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, ui: bool = False) -> SparkSession:
     """Return a session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions at run
@@ -26,6 +26,7 @@ def build_session(app_name: str = "churnflow", master: str | None = None,
     if master:
         builder = builder.master(master)
     builder = (builder
+               .config("spark.ui.enabled", "true" if ui else "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
