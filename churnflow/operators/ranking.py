@@ -50,12 +50,15 @@ def range_buckets(df: DataFrame, order_col: str, group_cols: list[str], buckets:
     else:
         joined = df.withColumn("_splits", splits.select("_splits").scalar())
     value = F.col(order_col)
-    out = joined.withColumn(_BUCKET, F.lit(0))
-    for k in reversed(range(max(1, (n - 1).bit_length()))):
-        candidate = F.col(_BUCKET) + F.lit(1 << k)
+    bits = max(1, (n - 1).bit_length())
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(bits))])
+
+    def step(found: Column, width: Column) -> Column:
+        candidate = found + width
         below = F.try_element_at(F.col("_splits"), candidate) < value
-        out = out.withColumn(_BUCKET, F.when(below, candidate).otherwise(F.col(_BUCKET)))
-    return out.drop("_splits")
+        return F.when(below, candidate).otherwise(found)
+
+    return joined.withColumn(_BUCKET, F.aggregate(steps, F.lit(0), step)).drop("_splits")
 
 
 def prefix_sums(df: DataFrame, order_col: str, sum_cols: list[str], group_cols: list[str] | None = None,
