@@ -209,8 +209,3 @@ def binned_auc(wide: DataFrame, features: list[str], label_col: str, bins: int =
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.col("_wins") / (F.col("positives").cast("double") * F.col("negatives").cast("double")))
     return agg.select("feature", "rows", "positives", "negatives", auc.alias("auc"))
-
-
-def single_auc(df: DataFrame, score_col: str, label_col: str) -> Column:
-    """Exact ROC AUC of one score column as a scalar subquery."""
-    return exact_auc(df, score_col, label_col).select("auc").scalar()

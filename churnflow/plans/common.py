@@ -1,12 +1,10 @@
-"""Helpers of the jobs: DuckDB text for the SQL statements and table shapes."""
+"""Helpers of the jobs: storage helpers and DuckDB text for the SQL statements."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from churnflow.storage import delete_own_path, input_fingerprint, log, path_exists
 
-from churnflow.storage import delete_own_path, input_fingerprint, log, path_exists, rename_path
-
-__all__ = ["delete_own_path", "input_fingerprint", "log", "path_exists", "rename_path", "shape", "sql_num"]
+__all__ = ["delete_own_path", "input_fingerprint", "log", "path_exists", "sql_num"]
 
 
 def sql_num(column: str) -> str:
@@ -16,8 +14,3 @@ def sql_num(column: str) -> str:
     false from Parquet column statistics that do not record NaN.
     """
     return f"(CASE WHEN CAST({column} AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE {column} END)"
-
-
-def shape(df: DataFrame) -> tuple[int, int]:
-    """Row and column counts, as the jobs log them."""
-    return df.count(), len(df.columns)

@@ -21,15 +21,10 @@ from churnflow.sources.tables import read_inputs, read_table
 CATEGORY_FEATURES = ["city", "gender", "registered_via", "age_group"]
 
 
-def median_age_of(df: DataFrame) -> DataFrame:
-    """One row: exact median of plausible ``bd`` (28.0 if none) and how many there are."""
-    return fitted_median_age(df)
-
-
 def median_age_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The age used for imputation, learned over the label-member rows."""
     inputs = read_inputs(spark, tables_dir)
-    return median_age_of(join_members(inputs.labels, inputs.members).select("bd"))
+    return fitted_median_age(join_members(inputs.labels, inputs.members).select("bd"))
 
 
 _VALID_BD = f"{sql_num('bd')} BETWEEN 10 AND 90"
