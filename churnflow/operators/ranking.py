@@ -36,8 +36,8 @@ def range_buckets(df: DataFrame, order_col: str, group_cols: list[str], buckets:
     Split points are approximate quantiles of ``order_col`` per group: one row per
     group with at most ``buckets - 1`` values, joined back by broadcast (its size is
     bounded by groups x buckets, not by the data).  A row's bucket is the number of
-    split points below its value, found by a binary search written as a fixed number
-    of built-in expressions (log2 of the bucket count), so it stays in generated code.
+    split points below its value, found by a binary search of log2(buckets) steps
+    (a built-in ``aggregate`` over the step widths), not by a scan of all split points.
     """
     n = _bucket_count(df, buckets)
     if n == 1:
