@@ -95,8 +95,13 @@ def history_path(spark: SparkSession) -> str:
 
 def train_churn_model(spark: SparkSession, tables_dir: str, settings: BoostingSettings = BoostingSettings(),
                       k: int = config.N_SPLITS, seed: int = config.RANDOM_STATE,
-                      history: str | None = None) -> TrainingRun:
-    """Cross-validate, refit, save and report one training run (see the module docstring)."""
+                      history: str | None = None, parallelism: int | None = None) -> TrainingRun:
+    """Cross-validate, refit, save and report one training run (see the module docstring).
+
+    ``parallelism`` caps how many of the ``k + 1`` fits run at once (default: all).  Each
+    fit caches its own binned copy of the training rows, so on very large tables a
+    smaller number trades wall time for executor memory.
+    """
     store = model_store(spark, tables_dir, settings, k, seed)
     run = TrainingRun(uuid.uuid4().hex, store)
     total_rows, _ = write_master(master_table(spark, tables_dir), f"{run.run_dir}/master.parquet")
@@ -115,7 +120,7 @@ def train_churn_model(spark: SparkSession, tables_dir: str, settings: BoostingSe
         def fit_all():
             return fit_churn_model(folded.drop("fold"), settings)
 
-        with ThreadPoolExecutor(max_workers=k + 1) as pool:
+        with ThreadPoolExecutor(max_workers=parallelism or k + 1) as pool:
             fold_futures = {i: pool.submit(fit_fold, i) for i in range(1, k + 1)}
             final_future = pool.submit(fit_all)
             fold_models = {i: f.result() for i, f in fold_futures.items()}
