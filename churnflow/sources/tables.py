@@ -84,9 +84,30 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+_READ_CACHE: dict = {}
+
+
+def _stamp(spark: SparkSession, path: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    st = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
+    return st.getModificationTime(), st.getLen()
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One Parquet table of ``folder``; column pruning and filters reach the scan."""
-    return spark.read.parquet(table_path(folder, name))
+    """One Parquet table of ``folder``; column pruning and filters reach the scan.
+
+    A job reads the same input table several times (anchors, rollups, medians); the
+    DataFrame - its file listing and schema - is reused for as long as the table's
+    path keeps its modification time and size, so unchanged inputs are listed once.
+    """
+    path = table_path(folder, name)
+    key = (id(spark), path, _stamp(spark, path))
+    df = _READ_CACHE.get(key)
+    if df is None:
+        df = spark.read.parquet(path)
+        _READ_CACHE[key] = df
+    return df
 
 
 @dataclass(frozen=True)
