@@ -6,6 +6,9 @@ ingest, and per-batch master tables.  Each job takes ``(spark, tables_dir)``.
 from __future__ import annotations
 
 import hashlib
+import threading
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,15 +66,38 @@ def ingest_raw_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_landing(spark, _raw(spark, tables_dir), out)
 
 
+def _cancelled_attempt(spark: SparkSession, raw: DataFrame, out: str, after_seconds: float) -> None:
+    """Start an ingest and cancel its Spark jobs after ``after_seconds``, as a stop in
+    the middle of a write would."""
+    group = f"churnflow-ingest-{uuid.uuid4().hex}"
+    errors: list = []
+
+    def attempt() -> None:
+        spark.sparkContext.setJobGroup(group, "ingest attempt to be stopped", interruptOnCancel=True)
+        try:
+            ingest_landing(spark, raw, out)
+        except Exception as err:
+            errors.append(err)
+
+    worker = threading.Thread(target=attempt)
+    worker.start()
+    time.sleep(after_seconds)
+    spark.sparkContext.cancelJobGroup(group)
+    worker.join()
+    log.info("stopped ingest attempt: %s", errors[0] if errors else "finished before the stop")
+
+
 def restart_ingest_after_stop_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest into a fresh folder, stop the run part-way, run it again to the end and
-    check that every table holds each data line of its files exactly once."""
+    """Ingest into a fresh folder, stop it twice - once between tables, once in the middle
+    of a write - then run it to the end and check that every table holds each data line
+    of its files exactly once."""
     raw = _raw(spark, tables_dir)
     out = work_dir(spark, "landing-restart")
     try:
         ingest_landing(spark, raw, out, stop_after=2)
     except IngestStopped as stop:
         log.info("first ingest attempt stopped: %s", stop)
+    _cancelled_attempt(spark, raw, out, after_seconds=1.0)
     report = ingest_landing(spark, raw, out)
     expected = {(r.batch, r.table_name): r.rows for r in report.where("status = 'written'").collect()}
     written: dict = {}
