@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnflow.functions.columns import missing_as_null
+from churnflow.session import shared_dir
 
 _BUCKET = "_range_bucket"
 
@@ -70,6 +71,11 @@ def prefix_sums(df: DataFrame, order_col: str, sum_cols: list[str], group_cols:
     first); rows with equal values would otherwise see each other in arbitrary order.
     """
     group_cols = list(group_cols or [])
+    # The distinct-value table feeds three branches (split points, range totals and the
+    # running sums); writing it to the checkpoint folder once keeps its upstream plan
+    # from being planned and run three times.
+    shared_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     b = range_buckets(df, order_col, group_cols, buckets)
     totals = b.groupBy(*group_cols, _BUCKET).agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
     before_bucket = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(
