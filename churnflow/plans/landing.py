@@ -18,8 +18,8 @@ from churnflow.plans.common import delete_own_path, log
 from churnflow.session import stable_dir, work_dir
 from churnflow.sources.ingest import (
     IngestStopped, TABLES, ingest_landing, read_ingested_table, write_zstd_parquet)
-from churnflow.sources.landing import header_fields, landing_table
-from churnflow.sources.tables import ChurnInputs, read_table
+from churnflow.sources.landing import header_fields, landing_table, with_batch
+from churnflow.sources.tables import LANDING_FILES, ChurnInputs, read_table
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,3 +148,27 @@ def parquet_zstd_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 PARQUET_ZSTD_SINK_SQL = "SELECT * FROM user_logs"
+
+
+def _folder_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
+def ingest_storage_saving_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Storage of each ingested table kind: bytes of its landing CSV text (lines plus
+    line breaks) against bytes of its ZSTD Parquet output, and the share saved."""
+    raw = _raw(spark, tables_dir)
+    out = stable_dir(spark, "landing", _folder_key(tables_dir))
+    ingest_landing(spark, raw, out)
+    mapping = F.create_map(*[x for k, v in LANDING_FILES.items() for x in (F.lit(k), F.lit(v))])
+    csv = (with_batch(raw).select(mapping[F.col("file_name")].alias("table_name"),
+                                  (F.octet_length("line") + 1).alias("bytes"))
+           .where(F.col("table_name").isNotNull())
+           .groupBy("table_name").agg(F.sum("bytes").cast("long").alias("csv_bytes")))
+    sizes = spark.createDataFrame([(t, _folder_bytes(spark, f"{out}/{t}.parquet")) for t in TABLES],
+                                  "table_name STRING, parquet_bytes BIGINT")
+    return (csv.join(sizes, "table_name")
+            .withColumn("saving", 1 - F.col("parquet_bytes") / F.col("csv_bytes")))

@@ -135,3 +135,13 @@ def test_parquet_zstd_sink_round_trip(spark, tables):
     assert again.count() == rows
     files = [f for f in again.inputFiles() if f.endswith(".parquet")]
     assert files and all(".zstd." in f for f in files)
+
+
+def test_storage_saving_counts_csv_text(spark, tables):
+    files = _files(spark, tables)
+    rows = {r.table_name: r for r in landing.ingest_storage_saving_job(spark, tables).collect()}
+    for t, fname in FILES.items():
+        text = sum(len(line.encode()) + 1 for f, lines in files.items() if f.endswith("/" + fname) for line in lines)
+        if text:
+            assert rows[t].csv_bytes == text
+            assert rows[t].parquet_bytes > 0
