@@ -196,6 +196,10 @@ def binned_auc(wide: DataFrame, features: list[str], label_col: str, bins: int =
     label = F.col(label_col).cast("double")
     data = wide.select(*[missing_as_null(c).alias(c) for c in features], label.alias("_label")).where(
         F.col("_label").isin(0.0, 1.0))
+    # Fitting the bins and applying them are two passes; the scores are written to the
+    # checkpoint folder once so the (expensive) upstream table is computed once.
+    shared_dir(data.sparkSession)
+    data = data.checkpoint(eager=True)
     disc = QuantileDiscretizer(numBuckets=bins, inputCols=features, outputCols=[f"{c}__bin" for c in features],
                                relativeError=relative_error, handleInvalid="keep")
     binned = disc.fit(data).transform(data)
