@@ -23,6 +23,9 @@ from churnflow.session import shared_dir
 _BUCKET = "_range_bucket"
 
 
+ROWS_PER_RANGE = 200_000
+
+
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets:
         return max(1, int(buckets))
@@ -69,6 +72,8 @@ def prefix_sums(df: DataFrame, order_col: str, sum_cols: list[str], group_cols:
 
     ``df`` should hold one row per group and distinct ``order_col`` value (aggregate
     first); rows with equal values would otherwise see each other in arbitrary order.
+    When the whole table has at most ``ROWS_PER_RANGE`` rows (and no bucket count is
+    forced) one ordered window per group does the job; otherwise the ordered ranges do.
     """
     group_cols = list(group_cols or [])
     # The distinct-value table feeds three branches (split points, range totals and the
@@ -76,6 +81,11 @@ def prefix_sums(df: DataFrame, order_col: str, sum_cols: list[str], group_cols:
     # from being planned and run three times.
     shared_dir(df.sparkSession)
     df = df.checkpoint(eager=True)
+    if buckets is None and df.count() <= ROWS_PER_RANGE:
+        # Few distinct values in all: one ordered window per group is bounded and cheap.
+        whole = Window.partitionBy(*group_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+        return df.select("*", *[F.coalesce(F.sum(c).over(whole), F.lit(0)).alias(f"{c}_before")
+                                for c in sum_cols])
     b = range_buckets(df, order_col, group_cols, buckets)
     totals = b.groupBy(*group_cols, _BUCKET).agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
     before_bucket = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(
