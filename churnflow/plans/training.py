@@ -89,8 +89,9 @@ def model_store(spark: SparkSession, tables_dir: str, settings: BoostingSettings
     return stable_dir(spark, "models", input_fingerprint(spark, paths, settings.identity(), k, seed))
 
 
-def history_path(spark: SparkSession) -> str:
-    return stable_dir(spark, "run_history.parquet")
+def history_path(store: str) -> str:
+    """The run-history table of one model store (same inputs, same model settings)."""
+    return f"{store}/run_history.parquet"
 
 
 def train_churn_model(spark: SparkSession, tables_dir: str, settings: BoostingSettings = BoostingSettings(),
@@ -159,7 +160,7 @@ def train_churn_model(spark: SparkSession, tables_dir: str, settings: BoostingSe
                                    "name STRING, value DOUBLE")
     report.write.mode("overwrite").parquet(f"{run.run_dir}/report.parquet")
     report.select(F.lit(run.run_id).alias("run_id"), "name", "value").write.mode("append").parquet(
-        history or history_path(spark))
+        history or history_path(store))
     # The pointer is written last: a run is visible to readers only once complete.
     spark.createDataFrame([(run.run_id,)], "run_id STRING").write.mode("overwrite").parquet(f"{store}/latest")
     log.info("training run %s: mean AUC %s over %d rows", run.run_id, values["mean_auc"], input_rows)
@@ -194,10 +195,13 @@ def train_churn_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_run_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every training run's report rows, tagged with the run id (a run is made first if
-    there is none for these inputs)."""
-    latest_run(spark, tables_dir)
-    return spark.read.parquet(history_path(spark)).select("run_id", "name", "value")
+    """Every training run's report rows on these tables with the production settings,
+    tagged with the run id (a run is made first if there is none)."""
+    run = latest_run(spark, tables_dir)
+    if path_exists(spark, history_path(run.store)):
+        return spark.read.parquet(history_path(run.store)).select("run_id", "name", "value")
+    # A store written before it kept a history table: its latest run's report.
+    return run.report(spark).select(F.lit(run.run_id).alias("run_id"), "name", "value")
 
 
 def stratified_folds_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -139,5 +139,5 @@ def test_unseen_category_levels_score(spark, run, tables):
 
 
 def test_history_appends(spark, run):
-    hist = spark.read.parquet(training.history_path(spark))
+    hist = spark.read.parquet(training.history_path(run.store))
     assert hist.where(F.col("run_id") == run.run_id).count() == len(training.REPORT_NAMES)
