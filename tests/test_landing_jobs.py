@@ -145,3 +145,26 @@ def test_storage_saving_counts_csv_text(spark, tables):
         if text:
             assert rows[t].csv_bytes == text
             assert rows[t].parquet_bytes > 0
+
+
+def test_absent_file_is_skipped_and_old_output_kept(spark, data_root, tmp_path):
+    import pyspark.sql.functions as F
+    from churnflow.sources.ingest import ingest_landing, read_ingested_table
+    raw = read_table(spark, os.path.join(data_root, "sf0.01"), "raw_csv_lines")
+    # A second, made-up batch: a copy of the first under another folder name.
+    copy = raw.withColumn("source_file", F.regexp_replace("source_file", "batch_000", "batch_copy"))
+    both = raw.unionByName(copy)
+    out = str(tmp_path / "ingest")
+    ingest_landing(spark, both, out)
+    before = read_ingested_table(spark, out, "train").where("batch = 'landing/batch_copy'").count()
+    assert before > 0
+    # The copy's label file goes missing; the rerun skips it and leaves its old output.
+    without = both.where(~F.col("source_file").endswith("batch_copy/train_v2.csv"))
+    report = {(r.batch, r.table_name): (r.status, r.rows) for r in ingest_landing(spark, without, out).collect()}
+    assert report[("landing/batch_copy", "train")] == ("skipped", None)
+    assert report[("landing/batch_000", "train")][0] == "written"
+    assert read_ingested_table(spark, out, "train").where("batch = 'landing/batch_copy'").count() == before
+    # Files present in both runs were replaced, not appended to.
+    logs = read_ingested_table(spark, out, "user_logs").groupBy("batch").count().collect()
+    lines = raw.where("source_file LIKE '%user_logs_v2.csv' AND line_no > 1").count()
+    assert {r["count"] for r in logs} == {lines}
