@@ -101,16 +101,13 @@ def test_restart_after_stop(spark, tables):
     assert {r.status for r in report} <= {"written", "skipped"}
 
 
-def test_master_for_landing_batch_matches_sql(spark, tables, tmp_path):
-    got = landing.master_for_landing_batch_job(spark, tables)
-    files = _files(spark, tables)
+def _master_oracle(files, tmp_path):
+    """Per batch, the master table of that batch's parsed files, by the DuckDB statement."""
     expected = []
     names = {"train": "churn_labels", "members": "members", "transactions": "payments", "user_logs": "user_logs"}
     for b in sorted({f.rsplit("/", 1)[0] for f in files}):
         if f"{b}/train_v2.csv" not in files:
             continue
-        folder = tmp_path / b.replace("/", "_")
-        folder.mkdir()
         con = duckdb.connect()
         for t, view in names.items():
             sub = {k: v for k, v in files.items() if k.startswith(b + "/")}
@@ -121,11 +118,39 @@ def test_master_for_landing_batch_matches_sql(spark, tables, tmp_path):
             con.register(f"{view}_df", pdf)
             con.execute(f"CREATE TABLE {view} AS SELECT * FROM {view}_df")
         expected += [(b, *r) for r in con.sql(MASTER_TABLE_SQL).fetchall()]
+    return expected
+
+
+def test_master_for_landing_batch_matches_sql(spark, tables, tmp_path):
+    got = landing.master_for_landing_batch_job(spark, tables)
+    expected = _master_oracle(_files(spark, tables), tmp_path)
     rows = [tuple(r) for r in got.collect()]
     assert len(rows) == len(expected)
     assert sorted(map(_rounded, rows), key=str) == sorted(map(_rounded, expected), key=str)
 
 
+def test_each_batch_uses_its_own_files_and_anchors(spark, data_root, tmp_path):
+    import pyspark.sql.functions as F
+    raw = read_table(spark, os.path.join(data_root, "sf0.01"), "raw_csv_lines")
+    # A second, made-up batch with fewer log and payment lines (so other anchor dates)
+    # and a third without a label file.
+    second = (raw.withColumn("source_file", F.regexp_replace("source_file", "batch_000", "batch_small"))
+              .where(~(F.col("source_file").endswith("user_logs_v2.csv") & (F.col("line_no") > 120)))
+              .where(~(F.col("source_file").endswith("transactions_v2.csv") & (F.col("line_no") % 3 == 0))))
+    third = (raw.withColumn("source_file", F.regexp_replace("source_file", "batch_000", "batch_nolabels"))
+             .where(~F.col("source_file").endswith("train_v2.csv")))
+    lines = raw.unionByName(second).unionByName(third)
+    got = landing.master_for_landing_batches(spark, lines, str(tmp_path / "out"))
+    files: dict = {}
+    for r in lines.collect():
+        files.setdefault(r.source_file, []).append((r.line_no, r.line))
+    files = {f: [line for _, line in sorted(v)] for f, v in files.items()}
+    expected = _master_oracle(files, tmp_path)
+    rows = [tuple(r) for r in got.collect()]
+    assert {r[0] for r in rows} == {"landing/batch_000", "landing/batch_small"}
+    assert sorted(map(_rounded, rows), key=str) == sorted(map(_rounded, expected), key=str)
+
+
 def test_parquet_zstd_sink_round_trip(spark, tables):
     from tests.oracle import assert_matches
     first = landing.parquet_zstd_sink_job(spark, tables)
