@@ -141,3 +141,17 @@ def test_unseen_category_levels_score(spark, run, tables):
 def test_history_appends(spark, run):
     hist = spark.read.parquet(training.history_path(run.store))
     assert hist.where(F.col("run_id") == run.run_id).count() == len(training.REPORT_NAMES)
+
+
+def test_stages_run_in_order_and_stop_at_failure(spark, data_root, tmp_path):
+    from churnflow.plans.stages import run_churn_stages
+    small = os.path.join(data_root, "sf0.001")
+    one = run_churn_stages(spark, small, "ingest").collect()
+    assert [(r.stage, r.status) for r in one] == [("ingest", "done")]
+    # A folder without landing lines: the ingest fails and the later stages do not run.
+    empty = tmp_path / "tables"
+    empty.mkdir()
+    rows = run_churn_stages(spark, str(empty), "all").collect()
+    assert [(r.stage, r.status) for r in rows] == [("ingest", "failed")]
+    with pytest.raises(ValueError):
+        run_churn_stages(spark, small, "deploy")
