@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
 from churnflow import config
-from churnflow.functions.columns import daily_song_total, label_to_integer, promo_flag
+from churnflow.functions.columns import daily_song_total, label_to_integer, missing_as_null, promo_flag
 from churnflow.operators.anchors import as_scalar, cutoff_number, snapshot_date, usage_cutoff
 from churnflow.operators.master import build_master, fill_and_cast, join_members, join_unfilled
 from churnflow.operators.rollups import (
@@ -379,3 +379,46 @@ SELECT msno, city, bd, gender, registered_via, registration_init_time, total_tra
        active_days_second_half, total_secs_second_half
 FROM master ORDER BY msno LIMIT 1
 """
+
+
+def payment_plan_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subscriber, how they pay: payments counted, share on auto-renew and share
+    bought below list price (each over the payments where the flag can be told), and the
+    most frequent plan length (ties to the shorter plan; NULL without any plan length).
+
+    The plan-length counts are a grouped aggregate per (subscriber, plan length), so a
+    subscriber with very many payments adds one row per plan length, not per payment.
+    """
+    p = read_table(spark, tables_dir, "payments").where(F.col("msno").isNotNull())
+    paid, price = missing_as_null("actual_amount_paid"), missing_as_null("plan_list_price")
+    renew = missing_as_null("is_auto_renew")
+    shares = p.groupBy("msno").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.avg(F.when(renew.isNotNull(), (renew == 1.0).cast("double"))).alias("auto_renew_share"),
+        F.avg(F.when(paid.isNotNull() & price.isNotNull(), (paid < price).cast("double"))).alias("discount_share"))
+    plans = (p.select("msno", missing_as_null("payment_plan_days").alias("plan_days"))
+             .where(F.col("plan_days").isNotNull())
+             .groupBy("msno", "plan_days").agg(F.count(F.lit(1)).alias("n")))
+    top = plans.groupBy("msno").agg(
+        F.min_by("plan_days", F.struct(-F.col("n"), F.col("plan_days"))).alias("usual_plan_days"))
+    return shares.join(top, "msno", "left").select(
+        "msno", "payments", "auto_renew_share", "discount_share", "usual_plan_days")
+
+
+PAYMENT_PLAN_MIX_SQL = f"""
+WITH p AS (
+  SELECT msno, {sql_num('actual_amount_paid')} AS paid, {sql_num('plan_list_price')} AS price,
+         {sql_num('is_auto_renew')} AS renew, {sql_num('payment_plan_days')} AS plan_days
+  FROM payments),
+s AS (
+  SELECT msno, count(*) AS payments,
+         avg(CASE WHEN renew IS NOT NULL THEN CAST(renew = 1 AS DOUBLE) END) AS auto_renew_share,
+         avg(CASE WHEN paid IS NOT NULL AND price IS NOT NULL THEN CAST(paid < price AS DOUBLE) END)
+           AS discount_share
+  FROM p GROUP BY msno),
+c AS (SELECT msno, plan_days, count(*) AS n FROM p WHERE plan_days IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT msno, plan_days AS usual_plan_days,
+             row_number() OVER (PARTITION BY msno ORDER BY n DESC, plan_days) AS k FROM c)
+SELECT s.msno, s.payments, s.auto_renew_share, s.discount_share, t.usual_plan_days
+FROM s LEFT JOIN t ON s.msno = t.msno AND t.k = 1
+"""

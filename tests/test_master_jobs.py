@@ -26,6 +26,7 @@ CASES = [
     (jobs.payment_summary_per_label_job, jobs.PAYMENT_SUMMARY_PER_LABEL_SQL),
     (jobs.master_table, jobs.MASTER_TABLE_SQL),
     (jobs.fill_and_cast_master_job, jobs.FILL_AND_CAST_MASTER_SQL),
+    (jobs.payment_plan_mix_job, jobs.PAYMENT_PLAN_MIX_SQL),
 ]
 
 
