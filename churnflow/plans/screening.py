@@ -171,3 +171,38 @@ SELECT tenure_band, count(*) AS rows, count(*) FILTER (WHERE is_churn = 1) AS ch
        (count(*) FILTER (WHERE is_churn = 1)) / count(*)::DOUBLE AS churn_rate
 FROM b GROUP BY 1
 """
+
+
+def usual_payment_method(payments: DataFrame) -> DataFrame:
+    """Per subscriber, the payment method used most often (ties to the smaller code as
+    text); subscribers whose payments all lack a method are absent."""
+    counts = (payments.where(F.col(config.KEY).isNotNull() & F.col("payment_method_id").isNotNull())
+              .groupBy(config.KEY, "payment_method_id").agg(F.count(F.lit(1)).alias("n")))
+    return counts.groupBy(config.KEY).agg(
+        F.min_by("payment_method_id", F.struct(-F.col("n"), F.col("payment_method_id"))).alias("payment_method"))
+
+
+def churn_rate_by_payment_method_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn rate of labelled master rows by the subscriber's most used payment method
+    (``nan`` for subscribers without one)."""
+    master = labelled_rows(master_table(spark, tables_dir)).select(config.KEY, config.LABEL)
+    method = usual_payment_method(read_table(spark, tables_dir, "payments"))
+    rows = master.join(method, config.KEY, "left").select(
+        category_level("payment_method").alias("payment_method"), config.LABEL)
+    return (rows.groupBy("payment_method")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(config.LABEL) == 1).alias("churners"))
+            .withColumn("churn_rate", F.col("churners") / F.col("rows")))
+
+
+CHURN_RATE_BY_PAYMENT_METHOD_SQL = f"""
+WITH {MASTER_CTE},
+c AS (SELECT msno, payment_method_id, count(*) AS n FROM payments
+      WHERE payment_method_id IS NOT NULL GROUP BY 1, 2),
+u AS (SELECT msno, payment_method_id AS payment_method,
+             row_number() OVER (PARTITION BY msno ORDER BY n DESC, payment_method_id) AS k FROM c),
+r AS (SELECT coalesce(u.payment_method, 'nan') AS payment_method, m.is_churn
+      FROM master m LEFT JOIN u ON m.msno = u.msno AND u.k = 1 WHERE m.is_churn IN (0, 1))
+SELECT payment_method, count(*) AS rows, count(*) FILTER (WHERE is_churn = 1) AS churners,
+       (count(*) FILTER (WHERE is_churn = 1)) / count(*)::DOUBLE AS churn_rate
+FROM r GROUP BY 1
+"""

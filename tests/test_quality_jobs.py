@@ -20,6 +20,7 @@ CASES = [
     (screening.roc_curve_of_feature_job, screening.ROC_CURVE_OF_FEATURE_SQL),
     (screening.churn_rate_by_segment_job, screening.CHURN_RATE_BY_SEGMENT_SQL),
     (screening.churn_rate_by_tenure_job, screening.CHURN_RATE_BY_TENURE_SQL),
+    (screening.churn_rate_by_payment_method_job, screening.CHURN_RATE_BY_PAYMENT_METHOD_SQL),
 ]
 
 
