@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from churnflow import config
 from churnflow.functions.columns import date_to_yyyymmdd, label_to_integer
 from churnflow.operators.anchors import as_scalar, cutoff_number, snapshot_date, usage_cutoff
+from churnflow.operators.broadcast import broadcast_if_small
 from churnflow.operators.rollups import days_since, transaction_rollup, usage_activity
 from churnflow.sources.tables import ChurnInputs
 
@@ -57,7 +58,7 @@ def payment_features(payments: DataFrame, key: str = config.KEY, by: list[str] |
     rollup = transaction_rollup(payments, key, by)
     if by:
         snaps = snapshot_date(payments.groupBy(*by), "transaction_date")
-        rollup = rollup.join(F.broadcast(snaps), on=by)
+        rollup = rollup.join(broadcast_if_small(snaps), on=by)
         snapshot = F.col("snapshot_date")
     else:
         snapshot = as_scalar(snapshot_date(payments), "snapshot_date")
@@ -72,7 +73,7 @@ def usage_features(logs: DataFrame, lookback_days: int = config.LOOKBACK_DAYS,
     if by:
         cuts = usage_cutoff(logs, lookback_days, by=by).select(
             *by, date_to_yyyymmdd("cutoff_date").alias("_group_cutoff"))
-        return usage_activity(logs.join(F.broadcast(cuts), on=by), F.col("_group_cutoff"), key, by)
+        return usage_activity(logs.join(broadcast_if_small(cuts), on=by), F.col("_group_cutoff"), key, by)
     return usage_activity(logs, cutoff_number(logs, lookback_days), key)
 
 
