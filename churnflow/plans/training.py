@@ -22,6 +22,7 @@ latest completed run for the same inputs and settings, and train one if there is
 
 from __future__ import annotations
 
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -35,6 +36,7 @@ from churnflow.operators.folds import stratified_folds
 from churnflow.operators.model import BoostingSettings, fit_churn_model, labelled_rows, score
 from churnflow.operators.ranking import exact_auc, roc_points
 from churnflow.plans.common import input_fingerprint, log, path_exists
+from churnflow.storage import list_names, touch
 from churnflow.plans.master import example_row, master_table, write_master
 from churnflow.session import stable_dir
 from churnflow.sources.tables import table_path
@@ -161,8 +163,9 @@ def train_churn_model(spark: SparkSession, tables_dir: str, settings: BoostingSe
     report.write.mode("overwrite").parquet(f"{run.run_dir}/report.parquet")
     report.select(F.lit(run.run_id).alias("run_id"), "name", "value").write.mode("append").parquet(
         history or history_path(store))
-    # The pointer is written last: a run is visible to readers only once complete.
-    spark.createDataFrame([(run.run_id,)], "run_id STRING").write.mode("overwrite").parquet(f"{store}/latest")
+    # The completion marker is created last, in one atomic step: a run is visible to
+    # readers only once complete, and markers are never rewritten.
+    touch(spark, f"{store}/completed/{time.time_ns():020d}-{run.run_id}")
     log.info("training run %s: mean AUC %s over %d rows", run.run_id, values["mean_auc"], input_rows)
     return run
 
@@ -180,9 +183,12 @@ def latest_run(spark: SparkSession, tables_dir: str, settings: BoostingSettings
                k: int = config.N_SPLITS, seed: int = config.RANDOM_STATE) -> TrainingRun:
     """The latest completed run for these inputs and settings, training one if needed."""
     store = model_store(spark, tables_dir, settings, k, seed)
+    done = sorted(list_names(spark, f"{store}/completed"))
+    if done:
+        return TrainingRun(done[-1].split("-", 1)[1], store)
     if path_exists(spark, f"{store}/latest"):
-        run_id = spark.read.parquet(f"{store}/latest").first()["run_id"]
-        return TrainingRun(run_id, store)
+        # Stores written before completion markers existed point at their run this way.
+        return TrainingRun(spark.read.parquet(f"{store}/latest").first()["run_id"], store)
     return train_churn_model(spark, tables_dir, settings, k, seed)
 
 

@@ -50,3 +50,22 @@ def delete_own_path(spark: SparkSession, p: str) -> None:
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(path):
         fs.delete(path, True)
+
+
+def touch(spark: SparkSession, p: str) -> None:
+    """Create an empty marker file (a single atomic create)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(p)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, False).close()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the visible entries of ``folder`` (not ``.``/``_`` files such as
+    checksums); empty when it does not exist."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(path)]
+    return [n for n in names if not n.startswith((".", "_"))]
