@@ -203,3 +203,26 @@ UNION ALL SELECT 'user_logs', count(*), 9 FROM user_logs
 UNION ALL SELECT 'raw_csv_lines', count(*), 3 FROM raw_csv_lines
 UNION ALL SELECT 'master', count(*), 22 FROM master
 """
+
+
+_REQUIRED_ROWS = ", ".join(
+    f"('{t}', '{c}', '{_expected_type(c)}')" for t, cols in REQUIRED_COLUMNS.items() for c in cols)
+_MISSING = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE "
+    + (f"{c} IS NULL" if _expected_type(c) == "STRING" else f"{sql_num(c)} IS NULL")
+    + f") AS missing_count FROM {t}"
+    for t, cols in REQUIRED_COLUMNS.items() for c in cols)
+
+CHECK_INPUT_SCHEMAS_SQL = f"""
+WITH req(table_name, column_name, expected_type) AS (VALUES {_REQUIRED_ROWS}),
+cols AS (
+  SELECT table_name, lower(trim(column_name)) AS column_name,
+         CASE data_type WHEN 'VARCHAR' THEN 'STRING' ELSE data_type END AS found_type
+  FROM information_schema.columns),
+missing AS ({_MISSING})
+SELECT r.table_name, r.column_name, r.expected_type, c.found_type IS NOT NULL AS found, c.found_type,
+       m.missing_count
+FROM req r
+LEFT JOIN cols c ON r.table_name = c.table_name AND r.column_name = c.column_name
+LEFT JOIN missing m ON r.table_name = m.table_name AND r.column_name = m.column_name
+"""

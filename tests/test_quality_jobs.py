@@ -12,6 +12,7 @@ from churnflow.sources.tables import read_table
 from tests.oracle import assert_matches
 
 CASES = [
+    (quality.check_input_schemas_job, quality.CHECK_INPUT_SCHEMAS_SQL),
     (quality.label_distribution_job, quality.LABEL_DISTRIBUTION_SQL),
     (quality.label_coverage_job, quality.LABEL_COVERAGE_SQL),
     (quality.repeated_member_keys_job, quality.REPEATED_MEMBER_KEYS_SQL),
