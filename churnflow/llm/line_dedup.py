@@ -36,6 +36,13 @@ def segment_keys(line: Column, length: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
+def _pair_bits(line: str) -> Column:
+    """64 bits, each telling whether an odd number of the line's character pairs fall on it."""
+    return F.expr(f"""
+        aggregate(sequence(1, length({line}) - 1), 0L,
+                  (bits, i) -> bits ^ shiftleft(1L, cast(xxhash64(substring({line}, i, 2)) & 63 as int)))""")
+
+
 def within_edits(a: str, b: str, edits: int) -> Column:
     """Whether the lines in columns ``a`` and ``b`` are at most ``edits`` edits apart."""
     band = 2 * edits + 1
@@ -72,16 +79,20 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> Data
               .where("low < high and indexed").select("bucket"))
     shared = materialise(shared, "shared-segments")
     members = materialise(keys.join(broadcast_if_small(shared), "bucket").select("bucket", "item").distinct(), "segment-members")
+    needed = materialise(members.select("item").distinct(), "compared-lines")
+    texts = materialise(lines.select("item", "line").join(broadcast_if_small(needed), "item", "left_semi")
+                        .dropDuplicates(["item"]).withColumn("pairs", _pair_bits("line")), "line-texts")
+
+    def likely(a: str, b: str) -> Column:
+        # An edit takes out two pairs of neighbouring characters and puts in two at most.
+        return F.bit_count(F.col(a + "pairs").bitwiseXOR(F.col(b + "pairs"))) <= 4 * edits
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        needed = materialise(pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct(), "compared-lines")
-        texts = materialise(lines.select("item", "line").join(broadcast_if_small(needed), "item", "left_semi")
-                            .dropDuplicates(["item"]), "line-texts")
         both = (pairs.join(texts.select(F.col("item").alias("a"), F.col("line").alias("line_a")), "a")
                 .join(texts.select(F.col("item").alias("b"), F.col("line").alias("line_b")), "b"))
         return both.where(within_edits("line_a", "line_b", edits)).select("a", "b")
 
-    groups = link_buckets(members, lambda a, b: F.lit(True), confirm, "lines")
+    groups = link_buckets(members.join(texts.select("item", "pairs"), "item"), likely, confirm, "lines")
     found = materialise(
         lines.select("doc_id", "text_key", "line_no", "item").join(groups.withColumnRenamed("node", "item"), "item", "left")
         .select("doc_id", "text_key", "line_no", F.coalesce("component", "item").alias("class_id")), "line-classes")
