@@ -51,4 +51,5 @@ LEARNING_RATE = 0.05
 NUM_LEAVES = 31
 MIN_ROWS_PER_LEAF = 20
 MAX_BINS = 255
+MAX_TRAINING_ROWS = 200_000
 THRESHOLD = 0.5

@@ -1,7 +1,7 @@
 """The churn model: feature step, category indexing and a boosted-tree classifier.
 
 The pipeline is ``ChurnFeatureStep`` -> ``CategoryLevels`` -> ``StringIndexer`` ->
-``MissingAsConstant`` -> ``VectorAssembler`` -> ``GBTClassifier``; it is fitted and saved
+``MissingAsConstant`` -> ``BoostedTrees``; it is fitted and saved
 as one ``PipelineModel``, so scoring with a loaded model repeats every learned step
 (median age, category codes, trees).  Category codes are assigned in ascending text
 order and a level not seen in training gets its own code instead of failing.
@@ -9,29 +9,29 @@ order and a level not seen in training gets its own code instead of failing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnflow import config
+from churnflow.operators.boosting import BoostedTrees, fit_side_by_side
 from churnflow.operators.features import (
     DERIVED_COLUMNS, CategoryLevels, ChurnFeatureStep, MissingAsConstant)
 
 LABEL_COL = "label"
-FEATURES_COL = "features"
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
     """Settings of the boosted-tree learner.
 
-    ``num_leaves`` is met with depth-wise trees: the depth is the smallest whose full
-    tree has at least that many leaves (31 leaves -> depth 5, at most 32 leaves).
+    A model is fitted on at most ``max_rows`` labelled rows, taken in the order of a seeded
+    hash; everything else (features, folds, scores, metrics) covers all rows.
     """
 
     n_estimators: int = config.N_ESTIMATORS
@@ -40,20 +40,12 @@ class BoostingSettings:
     random_state: int = config.RANDOM_STATE
     min_rows_per_leaf: int = config.MIN_ROWS_PER_LEAF
     max_bins: int = config.MAX_BINS
-    checkpoint_interval: int = 10
-    cache_node_ids: bool = False
-
-    @property
-    def max_depth(self) -> int:
-        depth = 1
-        while 2 ** depth < self.num_leaves:
-            depth += 1
-        return depth
+    max_rows: int = config.MAX_TRAINING_ROWS
 
     def identity(self) -> tuple:
         """The settings that change the fitted model (not how the fit is executed)."""
         return (self.n_estimators, self.learning_rate, self.num_leaves, self.random_state,
-                self.min_rows_per_leaf, self.max_bins)
+                self.min_rows_per_leaf, self.max_bins, self.max_rows)
 
     def as_report(self) -> dict[str, float]:
         return {"n_estimators": float(self.n_estimators), "learning_rate": float(self.learning_rate),
@@ -122,37 +114,39 @@ def _prefix_stages(cols: ModelColumns) -> list:
     ]
 
 
-def _learner_stages(cols: ModelColumns, settings: BoostingSettings, max_levels: int) -> list:
-    inputs = [c + "__code" for c in cols.categorical] + [c + "__in" for c in cols.numeric]
-    learner = GBTClassifier(
-        featuresCol=FEATURES_COL, labelCol=LABEL_COL, lossType="logistic",
-        maxIter=settings.n_estimators, stepSize=settings.learning_rate,
-        maxDepth=settings.max_depth, minInstancesPerNode=settings.min_rows_per_leaf,
-        maxBins=max(settings.max_bins, max_levels + 1), seed=settings.random_state,
-        subsamplingRate=1.0, featureSubsetStrategy="all", cacheNodeIds=settings.cache_node_ids,
-        checkpointInterval=settings.checkpoint_interval)
-    return [VectorAssembler(inputCols=inputs, outputCol=FEATURES_COL, handleInvalid="keep"), learner]
-
-
-def fit_churn_model(train: DataFrame, settings: BoostingSettings = BoostingSettings(),
-                    label: str = config.LABEL) -> PipelineModel:
-    """Fit the whole pipeline on labelled rows and return it as one ``PipelineModel``.
+def fit_churn_models(trains: list[DataFrame], settings: BoostingSettings = BoostingSettings(),
+                     label: str = config.LABEL) -> list[PipelineModel]:
+    """Fit the whole pipeline on each of the given sets of labelled rows.
 
-    The category codes are fitted first so the learner's bin count can cover the
-    largest number of levels (a tree learner needs a bin per category).
+    The feature steps are fitted by Spark over all rows of a set; the trees of all sets are
+    then grown at the same time, each in a task of one job.
     """
-    bad = train.where(~F.col(label).isin(0, 1) | F.col(label).isNull()).limit(1).count()
-    if bad:
-        raise ValueError(f"training rows must have {label} 0 or 1")
-    cols = model_columns([c for c in train.columns if c != LABEL_COL])
-    data = with_label(train)
-    prefix = Pipeline(stages=_prefix_stages(cols)).fit(data)
-    indexer = prefix.stages[2]
-    max_levels = max([len(labels) for labels in indexer.labelsArray] or [0])
-    rest = Pipeline(stages=_learner_stages(cols, settings, max_levels)).fit(prefix.transform(data))
-    return PipelineModel(stages=list(prefix.stages) + list(rest.stages))
+    def prepare(i: int) -> tuple[PipelineModel, list[str], DataFrame]:
+        train = trains[i]
+        if not train.where(~F.col(label).isin(0, 1) | F.col(label).isNull()).isEmpty():
+            raise ValueError(f"training rows must have {label} 0 or 1")
+        cols = model_columns([c for c in train.columns if c != LABEL_COL])
+        prefix = Pipeline(stages=_prefix_stages(cols)).fit(with_label(train))
+        inputs = [c + "__code" for c in cols.categorical] + [c + "__in" for c in cols.numeric]
+        rows = prefix.transform(with_label(train)).select(
+            F.lit(i).alias("fit"), F.array(*[F.col(c).cast("double") for c in inputs]).alias("x"), F.col(LABEL_COL).alias("y"))
+        order = F.xxhash64(F.lit(settings.random_state), "x", "y")
+        return prefix, inputs, rows.orderBy(order).limit(settings.max_rows)
+
+    with ThreadPoolExecutor(max_workers=len(trains)) as pool:
+        parts = list(pool.map(prepare, range(len(trains))))
+    models = fit_side_by_side(
+        reduce(DataFrame.unionByName, [rows for _, _, rows in parts]), len(parts), n_trees=settings.n_estimators,
+        rate=settings.learning_rate, num_leaves=settings.num_leaves, min_rows=settings.min_rows_per_leaf,
+        max_bins=settings.max_bins)
+    return [PipelineModel(stages=[*prefix.stages, BoostedTrees(inputCols=inputs, trees=models[i])])
+            for i, (prefix, inputs, _) in enumerate(parts)]
 
 
+def fit_churn_model(train: DataFrame, settings: BoostingSettings = BoostingSettings(),
+                    label: str = config.LABEL) -> PipelineModel:
+    """Fit the whole pipeline on labelled rows and return it as one ``PipelineModel``."""
+    return fit_churn_models([train], settings, label)[0]
 
 
 def score(model: PipelineModel, df: DataFrame, keep: list[str] | None = None,
@@ -161,15 +155,14 @@ def score(model: PipelineModel, df: DataFrame, keep: list[str] | None = None,
     (1 when the probability is above ``threshold``)."""
     keep = list(keep if keep is not None else df.columns)
     scored = model.transform(df)
-    p = vector_to_array("probability")[1]
-    return scored.select(*keep, p.alias("churn_probability"),
+    p = F.col("churn_probability")
+    return scored.select(*keep, p,
                          F.when(p > threshold, 1).otherwise(0).cast("long").alias("prediction"))
 
 
 def feature_importances(model: PipelineModel) -> list[tuple[str, float]]:
     """Each model input with its share of the total split gain (sums to 1)."""
-    assembler = model.stages[-2]
     learner = model.stages[-1]
-    names = [c.removesuffix("__code").removesuffix("__in") for c in assembler.getInputCols()]
-    weights = learner.featureImportances.toArray()
-    return [(n, float(w)) for n, w in zip(names, weights)]
+    names = [c.removesuffix("__code").removesuffix("__in") for c in learner.getOrDefault(learner.inputCols)]
+    gains = learner.fitted().gains
+    return [(n, float(g / (gains.sum() or 1))) for n, g in zip(names, gains)]

@@ -8,8 +8,8 @@ One training run (:func:`train_churn_model`):
 2. keeps rows labelled 0 or 1 (the others are counted as rejected), assigns five
    seeded stratified folds and writes the folded rows;
 3. fits the five fold models (feature step and classifier, each on the other four
-   folds) and the final model on all rows concurrently - each fit is a sequence of
-   distributed jobs, and running them side by side keeps the cluster busy;
+   folds) and the final model side by side: the trees of all six grow in one Spark job,
+   each on a bounded, seeded sample of its labelled rows;
 4. scores every held-out fold, computes exact fold AUCs and their unweighted mean;
 5. saves the final model (feature step, category codes and trees as one
    ``PipelineModel``) with one example input row, writes the run's report and appends
@@ -24,7 +24,6 @@ from __future__ import annotations
 
 import time
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -33,7 +32,7 @@ from pyspark.sql import functions as F
 
 from churnflow import config
 from churnflow.operators.folds import stratified_folds
-from churnflow.operators.model import BoostingSettings, fit_churn_model, labelled_rows, score
+from churnflow.operators.model import BoostingSettings, fit_churn_models, labelled_rows, score
 from churnflow.operators.ranking import exact_auc, roc_points
 from churnflow.plans.common import input_fingerprint, log, path_exists
 from churnflow.storage import list_names, touch
@@ -98,36 +97,23 @@ def history_path(store: str) -> str:
 
 def train_churn_model(spark: SparkSession, tables_dir: str, settings: BoostingSettings = BoostingSettings(),
                       k: int = config.N_SPLITS, seed: int = config.RANDOM_STATE,
-                      history: str | None = None, parallelism: int | None = None) -> TrainingRun:
+                      history: str | None = None) -> TrainingRun:
     """Cross-validate, refit, save and report one training run (see the module docstring).
-
-    ``parallelism`` caps how many of the ``k + 1`` fits run at once (default: all).  Each
-    fit caches its own binned copy of the training rows, so on very large tables a
-    smaller number trades wall time for executor memory.
     """
     store = model_store(spark, tables_dir, settings, k, seed)
     run = TrainingRun(uuid.uuid4().hex, store)
     total_rows, _ = write_master(master_table(spark, tables_dir), f"{run.run_dir}/master.parquet")
     used = labelled_rows(run.master(spark))
     stratified_folds(used, k, seed).write.mode("overwrite").parquet(f"{run.run_dir}/folded.parquet")
-    folded = _sized(run.training_rows(spark)).persist()
+    folded = run.training_rows(spark).persist()
     try:
         input_rows = folded.count()
         if input_rows == 0:
             raise ValueError("no master row is labelled 0 or 1")
 
-        def fit_fold(i: int):
-            train = folded.where(F.col("fold") != i).drop("fold")
-            return fit_churn_model(train, settings)
-
-        def fit_all():
-            return fit_churn_model(folded.drop("fold"), settings)
-
-        with ThreadPoolExecutor(max_workers=parallelism or k + 1) as pool:
-            fold_futures = {i: pool.submit(fit_fold, i) for i in range(1, k + 1)}
-            final_future = pool.submit(fit_all)
-            fold_models = {i: f.result() for i, f in fold_futures.items()}
-            final = final_future.result()
+        final, *held_out = fit_churn_models(
+            [folded.drop("fold")] + [folded.where(F.col("fold") != i).drop("fold") for i in range(1, k + 1)], settings)
+        fold_models = dict(enumerate(held_out, 1))
 
         scored = None
         for i, model in fold_models.items():
@@ -170,15 +156,6 @@ def train_churn_model(spark: SparkSession, tables_dir: str, settings: BoostingSe
     return run
 
 
-def _sized(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
-    """Fewer, fuller partitions for the learner: every tree level is one pass over the
-    data, and on small tables the per-task overhead of many near-empty partitions is
-    most of its cost.  Partitions are only merged (no shuffle), never split."""
-    rows = df.count()
-    wanted = max(1, -(-rows // rows_per_partition))
-    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
-
-
 def latest_run(spark: SparkSession, tables_dir: str, settings: BoostingSettings = BoostingSettings(),
                k: int = config.N_SPLITS, seed: int = config.RANDOM_STATE) -> TrainingRun:
     """The latest completed run for these inputs and settings, training one if needed."""
