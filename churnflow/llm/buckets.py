@@ -12,41 +12,50 @@ from churnflow.llm.components import connected_components
 
 
 def link_buckets(members: DataFrame, likely: Callable[[str, str], Column],
-                 confirm: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+                 confirm: Callable[[DataFrame], DataFrame], name: str, turns: int = 2) -> DataFrame:
     """``node, component`` of the items that are linked with another one.
 
     ``members`` has ``bucket``, ``item`` and what ``likely`` compares, a cheap test of two
     items' columns under the prefixes ``a_`` and ``b_``; ``confirm`` takes candidate pairs
     ``a, b`` and returns the true links among them.
 
-    First every item is compared with one pivot of each of its buckets, a different one in
-    each, which joins most of a large group.  Then items that are still apart from their
-    bucket's pivot are compared with the bucket's items outside their own component.  So two
-    linked items always end in one component, and the work grows with the number of items and
-    not with the square of a group.
+    In each turn every item is compared with one pivot of each of its buckets: first with the
+    item that meets the most others in all buckets, then with others picked by hash.  That
+    joins most of a large group.  Last, items that are still apart from a pivot are compared
+    with all of the bucket's items outside their own component.  So two linked items always
+    end in one component, while few pairs of a large group are ever formed.
     """
     columns = [c for c in members.columns if c != "bucket"]
-    side = lambda df, prefix: df.select("bucket", *[F.col(c).alias(prefix + c) for c in columns])
-    order = F.xxhash64("bucket", "item")
-    pivots = (members.groupBy("bucket").agg(F.min_by(F.struct(*columns), order).alias("p"), F.count("*").alias("n"))
-              .where("n > 1").select("bucket", "n", *[F.col(f"p.{c}").alias("b_" + c) for c in columns]))
-    shared = materialise(side(members, "a_").join(pivots, "bucket"), f"{name}-buckets")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    crowded = materialise(members.join(sizes, "bucket"), f"{name}-buckets")
+    met = crowded.groupBy("item").agg(F.sum("n").alias("met"))
+    placed = materialise(crowded.join(met, "item").withColumn("own", F.col("item")), f"{name}-members")
+    # A bucket of two is settled by its first comparison.
+    larger = crowded.where("n > 2").join(met, "item")
 
     def pairs(df: DataFrame) -> DataFrame:
-        return df.where(likely("a_", "b_")).select(
-            F.least("a_item", "b_item").alias("a"), F.greatest("a_item", "b_item").alias("b")).where("a <> b").distinct()
-
-    tried = materialise(pairs(shared), f"{name}-pairs")
-    links = materialise(confirm(tried), f"{name}-links")
-    groups = connected_components(links, name)
-    group_of = lambda item: groups.select(F.col("node").alias(item), F.col("component").alias(item + "_group"))
-    placed = (shared.where("n > 2").join(group_of("a_item"), "a_item", "left").join(group_of("b_item"), "b_item", "left")
-              .withColumn("own", F.coalesce("a_item_group", "a_item"))
-              .withColumn("apart", F.col("own") != F.coalesce("b_item_group", "b_item"))
-              .select("bucket", "own", "apart", *["a_" + c for c in columns]))
-    placed = materialise(placed, f"{name}-placed")
-    apart = placed.where("apart").drop("apart")
-    others = placed.select("bucket", F.col("own").alias("other"), *[F.col("a_" + c).alias("b_" + c) for c in columns])
-    rest = apart.join(others, (apart["bucket"] == others["bucket"]) & (F.col("own") != F.col("other")) & likely("a_", "b_"))
-    more = materialise(confirm(materialise(pairs(rest).join(tried, ["a", "b"], "left_anti"), f"{name}-rest")), f"{name}-more")
-    return groups if more.isEmpty() else connected_components(links.union(more), name)
+        return df.select(F.least("a_item", "b_item").alias("a"), F.greatest("a_item", "b_item").alias("b")).distinct()
+
+    def side(df: DataFrame, prefix: str) -> DataFrame:
+        return df.select("bucket", *[F.col(c).alias(prefix + c) for c in [*columns, "own"]])
+
+    links = groups = None
+    for turn in range(turns):
+        # Copies keep most of what they share with their original, so that one meets most others.
+        order = F.struct("met", "item") if turn == 0 else F.struct(F.xxhash64(F.lit(turn), "bucket", "item"), "item")
+        pivots = placed.groupBy("bucket").agg(F.max_by(F.struct(*columns, "own"), order).alias("p")).select("bucket", "p.*")
+        facing = side(placed, "a_").join(side(pivots, "b_"), "bucket").where("a_own <> b_own")
+        found = materialise(confirm(materialise(pairs(facing.where(likely("a_", "b_"))), f"{name}-pairs")), f"{name}-links")
+        if turn and found.isEmpty():
+            break
+        links = found if links is None else links.unionByName(found)
+        groups = connected_components(links, name)
+        own = groups.select(F.col("node").alias("item"), "component")
+        placed = materialise(larger.join(own, "item", "left").withColumn("own", F.coalesce("component", "item"))
+                             .drop("component"), f"{name}-members")
+    pivots = placed.groupBy("bucket").agg(F.max_by("own", F.struct("met", "item")).alias("main"), F.min("own").alias("low"),
+                                          F.max("own").alias("high")).where("low < high").select("bucket", "main")
+    apart = side(placed.join(pivots, "bucket").where("own <> main"), "a_")
+    rest = apart.join(side(placed, "b_"), "bucket").where((F.col("a_own") != F.col("b_own")) & likely("a_", "b_"))
+    more = materialise(confirm(materialise(pairs(rest), f"{name}-rest")), f"{name}-more")
+    return groups if more.isEmpty() else connected_components(links.unionByName(more), name)

@@ -51,10 +51,12 @@ class LinearModel:
         return float(self.weights[features].sum()) + self.bias
 
 
-def _telling(flat: np.ndarray, of_row: np.ndarray, labels: np.ndarray, min_z: float) -> np.ndarray:
+def _telling(rows: list[np.ndarray], labels: np.ndarray, min_z: float) -> np.ndarray:
     """The features whose share of rows differs between the classes by ``min_z`` standard errors."""
-    positive = np.bincount(flat, labels[of_row], DIMENSIONS)
-    all_rows = np.bincount(flat, minlength=DIMENSIONS)
+    positive, all_rows = np.zeros(DIMENSIONS), np.zeros(DIMENSIONS)
+    for row, label in zip(rows, labels):
+        all_rows[row] += 1
+        positive[row] += label
     n1 = labels.sum()
     n0 = len(labels) - n1
     share = np.clip(all_rows / len(labels), 1e-12, 1 - 1e-12)
@@ -74,18 +76,21 @@ def fit_logistic(rows: list[np.ndarray], labels: np.ndarray, swaps: list[tuple[n
     labels = np.asarray(labels, np.float64)
     if not len(labels) or labels.min() == labels.max():
         return LinearModel(np.zeros(DIMENSIONS, np.float32), 3.0 if len(labels) and labels[0] else -3.0)
-    flat, of_row = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    used = _telling(flat, of_row, labels, min_z)
+    used = _telling(rows, labels, min_z)
     column = np.full(DIMENSIONS, -1)
     column[used] = np.arange(len(used))
-    at = column[flat]
-    at, of_row = at[at >= 0], of_row[column[flat] >= 0]
+
+    def matrix(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Columns of the used features, and the row of each."""
+        own = [c[c >= 0] for c in (column[p] for p in parts)] or [column[:0]]
+        return np.concatenate(own), np.repeat(np.arange(len(own)), [len(c) for c in own])
+
+    at, of_row = matrix(rows)
     share = labels.mean()
     importance = np.where(labels > 0, 0.5 / share, 0.5 / (1 - share)) / len(labels)
-    change_at = column[np.concatenate([np.concatenate(s) for s in swaps])] if len(swaps) else np.zeros(0, int)
-    change_of = np.repeat(np.arange(len(swaps)), [len(a) + len(b) for a, b in swaps]) if len(swaps) else change_at
-    sign = np.concatenate([np.repeat([1.0, -1.0], [len(a), len(b)]) for a, b in swaps]) if len(swaps) else np.zeros(0)
-    change_of, sign, change_at = change_of[change_at >= 0], sign[change_at >= 0], change_at[change_at >= 0]
+    (gained, by_gain), (lost, by_loss) = matrix([a for a, _ in swaps]), matrix([b for _, b in swaps])
+    change_at, change_of = np.concatenate([gained, lost]), np.concatenate([by_gain, by_loss])
+    sign = np.repeat([1.0, -1.0], [len(gained), len(lost)])
     w, n = np.zeros(len(used) + 1), len(used)
     m, v = np.zeros(n + 1), np.zeros(n + 1)
     for step in range(1, steps + 1):
