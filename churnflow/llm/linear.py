@@ -6,7 +6,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from churnflow.llm.hashing import _BASE, _BYTE, mixed, powers, text_chunks, word_hashes
 
@@ -64,6 +67,29 @@ def _telling(rows: list[np.ndarray], labels: np.ndarray, min_z: float) -> np.nda
     return np.flatnonzero((np.abs(z) >= min_z) & (all_rows >= 4))
 
 
+def keep_telling(rows: DataFrame, features: str, others: list[str], min_z: float = 4.5) -> DataFrame:
+    """``rows`` with only those features, in the column ``features`` and in ``others``, whose
+    share of rows differs between labels ``y`` 1 and 0 by ``min_z`` standard errors.
+
+    Spark counts the features, so that only what a model can use reaches the driver.
+    """
+    known = rows.where("y in (0, 1)")
+    n1, n0 = known.agg(F.count_if(F.col("y") == 1), F.count_if(F.col("y") == 0)).first()
+    if not n1 or not n0:
+        return rows
+    counts = known.select("y", F.explode(features).alias("f")).groupBy("f").agg(F.count("*").alias("n"), F.sum("y").alias("p"))
+    share = F.least(F.col("n") / (n1 + n0), F.lit(1 - 1e-12))
+    z = (F.col("p") / n1 - (F.col("n") - F.col("p")) / n0) / F.sqrt(share * (1 - share) * (1 / n1 + 1 / n0))
+    used = np.zeros(DIMENSIONS, bool)
+    used[[r.f for r in counts.where(F.abs(z) >= min_z).select("f").collect()]] = True
+
+    @F.pandas_udf("array<int>")
+    def only(x: pd.Series) -> pd.Series:
+        return x.map(lambda f: f[used[f]])
+
+    return rows.withColumns({c: only(F.col(c)) for c in [features, *others]})
+
+
 def fit_logistic(rows: list[np.ndarray], labels: np.ndarray, swaps: list[tuple[np.ndarray, np.ndarray]] = (),
                  swap_penalty: float = 1.0, ridge: float = 1e-3, min_z: float = 4.5, steps: int = 300,
                  rate: float = 0.05) -> LinearModel:

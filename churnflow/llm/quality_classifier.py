@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnflow.llm.common import materialise
-from churnflow.llm.linear import DIMENSIONS, LinearModel, calibrated, fit_logistic, sigmoid, text_features
+from churnflow.llm.linear import DIMENSIONS, LinearModel, calibrated, fit_logistic, keep_telling, sigmoid, text_features
 from churnflow.llm.toxicity import held_out, labelled_sample
 
 
@@ -54,7 +54,8 @@ def co_train(docs: DataFrame, labels: DataFrame, max_rows: int = 4000, max_pool:
     rows = (page_metadata(docs.select("doc_id", "text", "source", "lang")).join(F.broadcast(sample), F.col("doc_id") == F.col("_id"))
             .select(F.col("_id").cast("long").alias("id"), "y", "text", "facts")
             .mapInArrow(_views, "id long, y int, words array<int>, facts array<int>"))
-    table = materialise(rows, "co-training-features").toArrow().sort_by([("id", "ascending"), ("y", "ascending")])
+    # Exchanged labels may raise a feature's weight, so the bar is lower than in a single fit.
+    table = keep_telling(materialise(rows, "co-training-features"), "words", [], min_z=3.0).toArrow().sort_by([("id", "ascending"), ("y", "ascending")])
     y = table["y"].to_numpy()
     views = [[x.values.to_numpy() for x in table[c]] for c in ("words", "facts")]
     known = np.flatnonzero(y >= 0)

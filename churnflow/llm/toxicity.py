@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnflow.llm.common import materialise, unused_name
-from churnflow.llm.linear import LinearModel, fit_logistic, sigmoid, text_features
+from churnflow.llm.linear import LinearModel, fit_logistic, keep_telling, sigmoid, text_features
 
 # Names of groups; one may stand for another of its row.
 GROUPS = [
@@ -72,7 +72,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, swa
     """The classifier, fitted on up to ``max_rows`` labelled documents."""
     rows = labelled_sample(docs, labels, "toxic", max_rows).mapInArrow(
         _training_rows, "id long, y int, features array<int>, gained array<int>, lost array<int>")
-    table = materialise(rows, "toxicity-features").toArrow().sort_by([("id", "ascending"), ("y", "ascending")])
+    rows = keep_telling(materialise(rows, "toxicity-features"), "features", ["gained", "lost"])
+    table = rows.toArrow().sort_by([("id", "ascending"), ("y", "ascending")])
     gained, lost = [[x.values.to_numpy() for x in table[c]] for c in ("gained", "lost")]
     swaps = [(a, b) for a, b in zip(gained, lost) if len(a) or len(b)]
     return fit_logistic([x.values.to_numpy() for x in table["features"]], table["y"].to_numpy(), swaps, swap_penalty)
