@@ -46,11 +46,6 @@ def plain_words_of(text: Column) -> Column:
     return F.array_remove(F.split(plain, " "), "")
 
 
-def text_key(*columns: str) -> Column:
-    """A 64-bit key of a row's content; rows of equal content share it and get equal results."""
-    return F.xxhash64(*[F.col(c) for c in columns])
-
-
 def unused_name(df: DataFrame, base: str) -> str:
     """``base``, with underscores added until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}
