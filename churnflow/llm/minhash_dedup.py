@@ -1,14 +1,15 @@
 """Near-duplicate documents by b-bit MinHash.
 
 Of each document's word shingles, 128 hash minima are taken.  Bands of five minima give the
-candidate pairs; of every minimum one bit is kept, and two documents' packed bits estimate
-their similarity: equal minima agree in the bit, others by chance half the time.  Likely pairs
-are confirmed on the full shingle sets.
+candidate pairs; of every minimum four bits are kept, and two documents' packed bits estimate
+their similarity: equal minima agree in all four, others by chance once in 16 times.  Likely
+pairs are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +21,14 @@ from churnflow.llm.common import materialise, unused_name
 from churnflow.llm.hashing import mixed, shingle_hashes, text_chunks
 from churnflow.operators.broadcast import broadcast_if_small
 
-N_MINIMA, BAND = 128, 5
+N_MINIMA, BAND, BITS = 128, 5, 4
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(0, 2**31, N_MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _MASKS = _RANDOM.integers(0, 2**32, N_MINIMA, dtype=np.uint32)
 _BAND_FACTORS = _RANDOM.integers(0, 2**63, BAND, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# One column for 64 minima and one of their bits.
+_PACKED = [[f"bits{bit}_{part}" for part in range(N_MINIMA // 64)] for bit in range(BITS)]
+_PACKED_NAMES = [name for names in _PACKED for name in names]
 
 
 def _set_key(hashes: np.ndarray) -> int:
@@ -51,16 +55,17 @@ def _signatures(size: int):
                     short = (hashes >> np.uint64(32)).astype(np.uint32)
                     for k in range(N_MINIMA):
                         minima[full, k] = np.minimum.reduceat((short ^ _MASKS[k]) * _FACTORS[k], rows[full])
-                bits = (mixed(minima.astype(np.uint64)) & np.uint64(1)).astype(np.uint8)
-                packed = np.packbits(bits, axis=1).view(np.int64)
+                low = mixed(minima.astype(np.uint64)).astype(np.uint8)
+                packed = [column for bit in range(BITS)
+                          for column in np.packbits(low >> bit & 1, axis=1).view(np.int64).T]
                 grouped = minima[:, :n_bands * BAND].reshape(n, n_bands, BAND).astype(np.uint64)
                 bands = mixed((grouped * _BAND_FACTORS).sum(axis=2) + np.arange(n_bands, dtype=np.uint64))
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(first, n).cast(pa.int64()), pa.array(counts), pa.array(keys),
-                     pa.array(packed[:, 0]), pa.array(packed[:, 1]),
+                     *map(pa.array, packed),
                      pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * n_bands),
                                               pa.array(bands.view(np.int64).ravel()))],
-                    ["doc_id", "n_shingles", "item", "bits0", "bits1", "bands"])
+                    ["doc_id", "n_shingles", "item", *_PACKED_NAMES, "bands"])
     return run
 
 
@@ -77,14 +82,17 @@ def _shingle_sets(size: int):
 
 
 def _likely(min_percent: int):
-    """Whether the bits estimate a similarity of at least the threshold less five standard
-    deviations.  Bits agree with a chance of (1 + similarity) / 2."""
-    agree = (1 + min_percent / 100) / 2
+    """Whether the set sizes allow the threshold and the bits estimate a similarity of at least
+    the threshold less five standard deviations.  Two minima's bits agree with a chance of
+    similarity + (1 - similarity) / 2**BITS."""
+    agree = min_percent / 100 + (1 - min_percent / 100) / 2**BITS
     least = N_MINIMA * agree - 5 * (N_MINIMA * agree * (1 - agree)) ** 0.5
 
     def test(a: str, b: str) -> Column:
-        differ = sum(F.bit_count(F.col(f"{a}bits{i}").bitwiseXOR(F.col(f"{b}bits{i}"))) for i in (0, 1))
-        return F.lit(N_MINIMA) - differ >= least
+        differ = sum(F.bit_count(reduce(Column.bitwiseOR, [F.col(a + c).bitwiseXOR(F.col(b + c)) for c in columns]))
+                     for columns in zip(*_PACKED))
+        sizes = F.col(a + "n_shingles"), F.col(b + "n_shingles")
+        return (100 * F.least(*sizes) >= min_percent * F.greatest(*sizes)) & (F.lit(N_MINIMA) - differ >= least)
     return test
 
 
@@ -99,11 +107,11 @@ def near_duplicates(docs: DataFrame, min_percent: int = 80, shingle_words: int =
     similarity 0.85 a pair shares no band once in a million times, at 0.8 once in 20,000.
     """
     signed = materialise(docs.select("doc_id", "text").mapInArrow(
-        _signatures(shingle_words), "doc_id long, n_shingles long, item long, bits0 long, bits1 long, bands array<long>"),
-        "signatures")
+        _signatures(shingle_words),
+        ", ".join(f"{c} long" for c in ["doc_id", "n_shingles", "item", *_PACKED_NAMES]) + ", bands array<long>"), "signatures")
     classes = materialise(signed.where("n_shingles > 0").groupBy("item").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("bits0").alias("bits0"),
-        F.first("bits1").alias("bits1"), F.first("bands").alias("bands")), "shingle-classes")
+        F.min("doc_id").alias("first_id"), *[F.first(c).alias(c) for c in ["n_shingles", *_PACKED_NAMES, "bands"]]),
+        "shingle-classes")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         needed = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
@@ -119,7 +127,7 @@ def near_duplicates(docs: DataFrame, min_percent: int = 80, shingle_words: int =
                         F.size(F.array_intersect("x", "y")).alias("same")))
         return both.where(100 * F.col("same") >= min_percent * (F.col("nx") + F.col("ny") - F.col("same"))).select("a", "b")
 
-    members = classes.select("item", "bits0", "bits1", F.explode("bands").alias("bucket"))
+    members = classes.select("item", "n_shingles", *_PACKED_NAMES, F.explode("bands").alias("bucket"))
     groups = link_buckets(members, _likely(min_percent), confirm, "near-duplicates")
     named = classes.select("item", "first_id").join(groups.withColumnRenamed("node", "item"), "item", "left")
     firsts = named.where("component is not null").groupBy("component").agg(F.min("first_id").alias("lowest"))
