@@ -73,7 +73,8 @@ def usage_features(logs: DataFrame, lookback_days: int = config.LOOKBACK_DAYS,
     if by:
         cuts = usage_cutoff(logs, lookback_days, by=by).select(
             *by, date_to_yyyymmdd("cutoff_date").alias("_group_cutoff"))
-        return usage_activity(logs.join(broadcast_if_small(cuts), on=by), F.col("_group_cutoff"), key, by)
+        # A group without a dated row has no cutoff, but its totals count.
+        return usage_activity(logs.join(broadcast_if_small(cuts), on=by, how="left"), F.col("_group_cutoff"), key, by)
     return usage_activity(logs, cutoff_number(logs, lookback_days), key)
 
 

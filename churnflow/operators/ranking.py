@@ -65,6 +65,13 @@ def range_buckets(df: DataFrame, order_col: str, group_cols: list[str], buckets:
     return joined.withColumn(_BUCKET, F.aggregate(steps, F.lit(0), step)).drop("_splits")
 
 
+def _written_once(counts: DataFrame) -> DataFrame:
+    """``counts`` from the checkpoint folder.  The distinct-value table feeds several branches
+    (totals, split points, range totals, running sums), which would each run its upstream plan."""
+    shared_dir(counts.sparkSession)
+    return counts.checkpoint(eager=True)
+
+
 def prefix_sums(df: DataFrame, order_col: str, sum_cols: list[str], group_cols: list[str] | None = None,
                 buckets: int | None = None) -> DataFrame:
     """Add ``<c>_before``: the sum of ``c`` over rows of the same group with a smaller
@@ -76,11 +83,6 @@ def prefix_sums(df: DataFrame, order_col: str, sum_cols: list[str], group_cols:
     forced) one ordered window per group does the job; otherwise the ordered ranges do.
     """
     group_cols = list(group_cols or [])
-    # The distinct-value table feeds three branches (split points, range totals and the
-    # running sums); writing it to the checkpoint folder once keeps its upstream plan
-    # from being planned and run three times.
-    shared_dir(df.sparkSession)
-    df = df.checkpoint(eager=True)
     if buckets is None and df.count() <= ROWS_PER_RANGE:
         # Few distinct values in all: one ordered window per group is bounded and cheap.
         whole = Window.partitionBy(*group_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
@@ -115,6 +117,7 @@ def exact_median(values: DataFrame, value_col: str, default: float, group_cols:
     v = missing_as_null(value_col)
     counts = (values.select(*group_cols, v.alias("_v")).where(F.col("_v").isNotNull())
               .groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    counts = _written_once(counts)
     ranked = prefix_sums(counts, "_v", ["_c"], group_cols, buckets)
     if not group_cols:
         total = counts.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("n")).scalar()
@@ -162,7 +165,7 @@ def exact_auc(df: DataFrame, score_col: str, label_col: str, group_cols: list[st
     class is absent).
     """
     group_cols = list(group_cols or [])
-    counts = score_counts(df, score_col, label_col, group_cols)
+    counts = _written_once(score_counts(df, score_col, label_col, group_cols))
     ranked = prefix_sums(counts, "_score", ["neg"], group_cols, buckets)
     contrib = F.col("pos").cast("double") * (F.col("neg_before").cast("double") + F.col("neg") / 2.0)
     agg = ranked.groupBy(*group_cols).agg(
@@ -179,7 +182,7 @@ def roc_points(df: DataFrame, score_col: str, label_col: str, group_cols: list[s
     """ROC curve: for each distinct score t, ``tpr`` and ``fpr`` = shares of positives
     and negatives scoring ``>= t`` (NULL when that class is absent)."""
     group_cols = list(group_cols or [])
-    counts = score_counts(df, score_col, label_col, group_cols)
+    counts = _written_once(score_counts(df, score_col, label_col, group_cols))
     ranked = prefix_sums(counts, "_score", ["pos", "neg"], group_cols, buckets)
     if group_cols:
         totals = counts.groupBy(*group_cols).agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))

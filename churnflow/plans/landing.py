@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnflow.operators.master import MASTER_COLUMNS, build_master
-from churnflow.plans.common import delete_own_path, log
+from churnflow.plans.common import log
 from churnflow.session import stable_dir, work_dir
 from churnflow.sources.ingest import (
-    IngestStopped, TABLES, ingest_landing, read_ingested_table, write_zstd_parquet)
+    IngestStopped, TABLES, ingest_landing, read_batches, read_ingested_table, write_zstd_parquet)
 from churnflow.sources.landing import header_fields, landing_table, with_batch
 from churnflow.sources.tables import LANDING_FILES, ChurnInputs, read_table
 
@@ -89,8 +89,8 @@ def _cancelled_attempt(spark: SparkSession, raw: DataFrame, out: str, after_seco
 
 def restart_ingest_after_stop_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest into a fresh folder, stop it twice - once between tables, once in the middle
-    of a write - then run it to the end and check that every table holds each data line
-    of its files exactly once."""
+    of a write - then run it to the end and check that every table holds the values of its
+    files' data lines, each exactly once."""
     raw = _raw(spark, tables_dir)
     out = work_dir(spark, "landing-restart")
     try:
@@ -99,17 +99,20 @@ def restart_ingest_after_stop_job(spark: SparkSession, tables_dir: str) -> DataF
         log.info("first ingest attempt stopped: %s", stop)
     _cancelled_attempt(spark, raw, out, after_seconds=1.0)
     report = ingest_landing(spark, raw, out)
-    expected = {(r.batch, r.table_name): r.rows for r in report.where("status = 'written'").collect()}
-    written: dict = {}
     for table in TABLES:
-        for r in read_ingested_table(spark, out, table).groupBy("batch").count().collect():
-            written[(str(r["batch"]), table)] = r["count"]
-    if {k: v for k, v in expected.items() if v} != written:
-        raise RuntimeError(f"restarted ingest differs from one run: {written} != {expected}")
-    delete_own_path(spark, out)
+        written = read_ingested_table(spark, out, table)
+        differ = _batch_sums(written).exceptAll(_batch_sums(landing_table(raw, table).select(written.columns)))
+        if not differ.isEmpty():
+            raise RuntimeError(f"restarted ingest of {table} differs from one run: {differ.first()}")
     return report
 
 
+def _batch_sums(table: DataFrame) -> DataFrame:
+    """Rows of each batch and the sum of their hashes."""
+    return table.groupBy("batch").agg(
+        F.count("*").alias("rows"), F.sum(F.xxhash64(*sorted(table.columns)).cast("decimal(38,0)")).alias("hashes"))
+
+
 def landing_inputs(spark: SparkSession, raw: DataFrame) -> ChurnInputs:
     """The four parsed landing tables of all batches, each with its ``batch`` column."""
     def parsed(table: str) -> DataFrame:
@@ -121,15 +124,20 @@ def landing_inputs(spark: SparkSession, raw: DataFrame) -> ChurnInputs:
 def master_for_landing_batches(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """Ingest the landing files, build each batch's master table from that batch's own
     files (keys matched and anchor dates taken within the batch), write it partitioned
-    by batch (replacing earlier output of the batches written) and read it back."""
+    by batch (replacing earlier output of the batches written) and read it back.  Output
+    of earlier runs that ``raw`` has no lines for is left alone and not read."""
     ingest_landing(spark, raw, out_dir)
-    inputs = ChurnInputs(*[read_ingested_table(spark, out_dir, t).withColumn("batch", F.col("batch").cast("string"))
-                           for t in TABLES])
+    lines = with_batch(raw.where("line_no > 1"))
+    names = {table: name for name, table in LANDING_FILES.items()}
+
+    def of_this_run(df: DataFrame, table: str) -> DataFrame:
+        return df.join(lines.where(F.col("file_name") == names[table]).select("batch").distinct(), "batch", "left_semi")
+
+    inputs = ChurnInputs(*[of_this_run(read_ingested_table(spark, out_dir, t), t) for t in TABLES])
     master = build_master(inputs, by=["batch"]).select("batch", *MASTER_COLUMNS)
     path = f"{out_dir.rstrip('/')}/master.parquet"
     write_zstd_parquet(master, path, partition_by=["batch"])
-    back = spark.read.parquet(path)
-    return back.select(F.col("batch").cast("string").alias("batch"), *MASTER_COLUMNS)
+    return of_this_run(read_batches(spark, path), "train").select("batch", *MASTER_COLUMNS)
 
 
 def master_for_landing_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,17 +46,22 @@ def _labelled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labelled_rows(feature_table_job(spark, tables_dir))
 
 
+def _for_every_feature(found: DataFrame) -> DataFrame:
+    """``feature, rows, auc`` with a row for each numeric feature, also for one without values."""
+    names = found.sparkSession.createDataFrame([(c,) for c in NUMERIC_FEATURES], "feature string")
+    return names.join(found, "feature", "left").select("feature", F.coalesce("rows", F.lit(0)).alias("rows"), "auc")
+
+
 def roc_auc_of_feature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact ROC AUC of each numeric feature used alone as a churn score."""
     long = long_features(_labelled_features(spark, tables_dir), NUMERIC_FEATURES)
-    return exact_auc(long, "value", config.LABEL, ["feature"]).select("feature", "rows", "auc")
+    return _for_every_feature(exact_auc(long, "value", config.LABEL, ["feature"]))
 
 
 def approx_roc_auc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ROC AUC of each numeric feature from per-feature score quantile bins; ``rows`` is
     exact, ``auc`` approximate, for tables where the exact ranking is too costly."""
-    return binned_auc(_labelled_features(spark, tables_dir), NUMERIC_FEATURES, config.LABEL).select(
-        "feature", "rows", "auc")
+    return _for_every_feature(binned_auc(_labelled_features(spark, tables_dir), NUMERIC_FEATURES, config.LABEL))
 
 
 _LONG = " UNION ALL ".join(
@@ -70,10 +75,11 @@ c AS (SELECT feature, v, count(*) FILTER (WHERE is_churn = 1) AS pos, count(*) F
       FROM long WHERE v IS NOT NULL GROUP BY 1, 2),
 w AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY feature ORDER BY v
                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS nb FROM c)
-SELECT feature, CAST(sum(pos + neg) AS BIGINT) AS rows,
+SELECT feature, CAST(coalesce(sum(pos + neg), 0) AS BIGINT) AS rows,
        CASE WHEN sum(pos) > 0 AND sum(neg) > 0
             THEN sum(pos * (nb + neg / 2.0)) / (sum(pos)::DOUBLE * sum(neg)::DOUBLE) END AS auc
-FROM w GROUP BY feature
+FROM (VALUES {", ".join(f"('{c}')" for c in NUMERIC_FEATURES)}) AS f(feature) LEFT JOIN w USING (feature)
+GROUP BY feature
 """
 
 

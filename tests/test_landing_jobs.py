@@ -193,3 +193,41 @@ def test_absent_file_is_skipped_and_old_output_kept(spark, data_root, tmp_path):
     logs = read_ingested_table(spark, out, "user_logs").groupBy("batch").count().collect()
     lines = raw.where("source_file LIKE '%user_logs_v2.csv' AND line_no > 1").count()
     assert {r["count"] for r in logs} == {lines}
+
+
+# Made-up landing lines for the tests below.
+def _lines(spark, files):
+    return spark.createDataFrame([(name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1)],
+                                 "source_file string, line_no long, line string")
+
+
+def test_unnamed_header_fields_keep_their_position(spark):
+    from churnflow.sources.landing import header_fields, landing_table
+    raw = _lines(spark, {"in/b/train_v2.csv": [",msno, IS_CHURN ,,", "0,a,1,,", "1,b,0,,"]})
+    assert [(r.position, r.column_name) for r in header_fields(raw).orderBy("position").collect()] == [
+        (1, ""), (2, "msno"), (3, "is_churn"), (4, ""), (5, "")]
+    assert {(r.msno, r.is_churn) for r in landing_table(raw, "train").collect()} == {("a", 1.0), ("b", 0.0)}
+
+
+def test_header_only_rerun_replaces_old_rows(spark, scratch):
+    from churnflow.sources.ingest import ingest_landing, read_ingested_table
+    full = {"007/train_v2.csv": ["msno,is_churn", "a,1", "b,0"], "in/x/train_v2.csv": ["msno,is_churn", "c,1"]}
+    ingest_landing(spark, _lines(spark, full), scratch)
+    assert {(r.batch, r.msno) for r in read_ingested_table(spark, scratch, "train").collect()} == {
+        ("007", "a"), ("007", "b"), ("in/x", "c")}
+    ingest_landing(spark, _lines(spark, full | {"in/x/train_v2.csv": ["msno,is_churn"]}), scratch)
+    assert {r.msno for r in read_ingested_table(spark, scratch, "train").collect()} == {"a", "b"}
+
+
+def test_master_of_batches_reads_this_run_and_undated_logs(spark, scratch):
+    logs = ["msno,date,num_25,num_50,num_75,num_985,num_100,num_unq,total_secs", "a,,1,0,0,0,2,3,100"]
+    batch = {"train_v2.csv": ["msno,is_churn", "a,1"], "user_logs_v2.csv": logs,
+             "members_v3.csv": ["msno,city,bd,gender,registered_via,registration_init_time", "a,1,30,male,9,20150101"],
+             "transactions_v2.csv": ["msno,payment_method_id,payment_plan_days,plan_list_price,actual_amount_paid,"
+                                     "is_auto_renew,transaction_date,membership_expire_date,is_cancel",
+                                     "a,41,30,149,149,1,20170301,20170401,0"]}
+    both = {f"{b}/{name}": lines for b in ("007", "008") for name, lines in batch.items()}
+    assert landing.master_for_landing_batches(spark, _lines(spark, both), scratch).count() == 2
+    one = {name: lines for name, lines in both.items() if name.startswith("007")}
+    rows = landing.master_for_landing_batches(spark, _lines(spark, one), scratch).collect()
+    assert [(r.batch, r.total_secs_played, r.active_days_first_half) for r in rows] == [("007", 100.0, 0)]
