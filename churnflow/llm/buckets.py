@@ -22,8 +22,9 @@ def link_buckets(members: DataFrame, likely: Callable[[str, str], Column],
     In each turn every item is compared with one pivot of each of its buckets: first with the
     item that meets the most others in all buckets, then with others picked by hash.  That
     joins most of a large group.  Last, items that are still apart from a pivot are compared
-    with all of the bucket's items outside their own component.  So two linked items always
-    end in one component, while few pairs of a large group are ever formed.
+    with all of the bucket's items outside their own component, each pair in the first bucket
+    that both are in.  So two linked items always end in one component, while few pairs of a
+    large group are ever formed.
     """
     columns = [c for c in members.columns if c != "bucket"]
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
@@ -36,8 +37,8 @@ def link_buckets(members: DataFrame, likely: Callable[[str, str], Column],
     def pairs(df: DataFrame) -> DataFrame:
         return df.select(F.least("a_item", "b_item").alias("a"), F.greatest("a_item", "b_item").alias("b")).distinct()
 
-    def side(df: DataFrame, prefix: str) -> DataFrame:
-        return df.select("bucket", *[F.col(c).alias(prefix + c) for c in [*columns, "own"]])
+    def side(df: DataFrame, prefix: str, *more: str) -> DataFrame:
+        return df.select("bucket", *[F.col(c).alias(prefix + c) for c in [*columns, "own", *more]])
 
     links = groups = None
     for turn in range(turns):
@@ -53,9 +54,13 @@ def link_buckets(members: DataFrame, likely: Callable[[str, str], Column],
         own = groups.select(F.col("node").alias("item"), "component")
         placed = materialise(larger.join(own, "item", "left").withColumn("own", F.coalesce("component", "item"))
                              .drop("component"), f"{name}-members")
-    pivots = placed.groupBy("bucket").agg(F.max_by("own", F.struct("met", "item")).alias("main"), F.min("own").alias("low"),
-                                          F.max("own").alias("high")).where("low < high").select("bucket", "main")
-    apart = side(placed.join(pivots, "bucket").where("own <> main"), "a_")
-    rest = apart.join(side(placed, "b_"), "bucket").where((F.col("a_own") != F.col("b_own")) & likely("a_", "b_"))
+    mains = placed.groupBy("bucket").agg(F.max_by("own", F.struct("met", "item")).alias("main"), F.min("own").alias("low"),
+                                         F.max("own").alias("high")).where("low < high").select("bucket", "main")
+    split = materialise(placed.join(mains, "bucket"), f"{name}-split")
+    split = split.join(split.groupBy("item").agg(F.collect_set("bucket").alias("buckets")), "item")
+    # Of two items in different components, one at least is apart from the pivot.
+    rest = (side(split.where("own <> main"), "a_", "main", "buckets").join(side(split, "b_", "buckets"), "bucket")
+            .where((F.col("a_own") != F.col("b_own")) & ((F.col("b_own") == F.col("a_main")) | (F.col("a_item") < F.col("b_item")))
+                   & likely("a_", "b_") & (F.array_min(F.array_intersect("a_buckets", "b_buckets")) == F.col("bucket"))))
     more = materialise(confirm(materialise(pairs(rest), f"{name}-rest")), f"{name}-more")
     return groups if more.isEmpty() else connected_components(links.unionByName(more), name)
