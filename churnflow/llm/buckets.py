@@ -11,13 +11,13 @@ from churnflow.llm.common import materialise
 from churnflow.llm.components import connected_components
 
 
-def link_buckets(members: DataFrame, likely: Callable[[str, str], Column],
+def link_buckets(members: DataFrame, sketches: DataFrame, likely: Callable[[str, str], Column],
                  confirm: Callable[[DataFrame], DataFrame], name: str, turns: int = 2) -> DataFrame:
     """``node, component`` of the items that are linked with another one.
 
-    ``members`` has ``bucket``, ``item`` and what ``likely`` compares, a cheap test of two
-    items' columns under the prefixes ``a_`` and ``b_``; ``confirm`` takes candidate pairs
-    ``a, b`` and returns the true links among them.
+    ``members`` has ``bucket, item``; ``sketches`` has one row for each ``item`` with what
+    ``likely`` compares, a cheap test of two items' columns under the prefixes ``a_`` and
+    ``b_``.  ``confirm`` takes candidate pairs ``a, b`` and returns the true links among them.
 
     In each turn every item is compared with one pivot of each of its buckets: first with the
     item that meets the most others in all buckets, then with others picked by hash.  That
@@ -26,9 +26,10 @@ def link_buckets(members: DataFrame, likely: Callable[[str, str], Column],
     that both are in.  So two linked items always end in one component, while few pairs of a
     large group are ever formed.
     """
-    columns = [c for c in members.columns if c != "bucket"]
+    columns = sketches.columns
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    crowded = materialise(members.join(sizes, "bucket"), f"{name}-buckets")
+    # Sketches are looked up for shared buckets only; most buckets hold a single item.
+    crowded = materialise(members.join(sizes, "bucket").join(sketches, "item"), f"{name}-buckets")
     met = crowded.groupBy("item").agg(F.sum("n").alias("met"))
     placed = materialise(crowded.join(met, "item").withColumn("own", F.col("item")), f"{name}-members")
     # A bucket of two is settled by its first comparison.

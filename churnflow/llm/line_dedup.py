@@ -92,7 +92,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> Data
                 .join(texts.select(F.col("item").alias("b"), F.col("line").alias("line_b")), "b"))
         return both.where(within_edits("line_a", "line_b", edits)).select("a", "b")
 
-    groups = link_buckets(members.join(texts.select("item", "pairs"), "item"), likely, confirm, "lines")
+    groups = link_buckets(members, texts.select("item", "pairs"), likely, confirm, "lines")
     found = materialise(
         lines.select("doc_id", "text_key", "line_no", "item").join(groups.withColumnRenamed("node", "item"), "item", "left")
         .select("doc_id", "text_key", "line_no", F.coalesce("component", "item").alias("class_id")), "line-classes")

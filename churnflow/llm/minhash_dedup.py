@@ -2,8 +2,10 @@
 
 Of each document's word shingles, 128 hash minima are taken.  Bands of five minima give the
 candidate pairs; of every minimum four bits are kept, and two documents' packed bits estimate
-their similarity: equal minima agree in all four, others by chance once in 16 times.  Likely
-pairs are confirmed on the full shingle sets.
+their similarity: equal minima agree in all four, others by chance once in 16 times.  Beside
+them, 512 parity bits of the shingle set bound from below in how many shingles two documents
+differ, which tells short texts apart more sharply.  Likely pairs are confirmed on the full
+shingle sets.
 """
 
 from __future__ import annotations
@@ -29,6 +31,10 @@ _BAND_FACTORS = _RANDOM.integers(0, 2**63, BAND, dtype=np.uint64) * np.uint64(2)
 # One column for 64 minima and one of their bits.
 _PACKED = [[f"bits{bit}_{part}" for part in range(N_MINIMA // 64)] for bit in range(BITS)]
 _PACKED_NAMES = [name for names in _PACKED for name in names]
+# Whether an odd number of shingles falls on each of so many places, 64 to a column.
+N_PARITIES = 512
+_PARITY_NAMES = [f"odd_{part}" for part in range(N_PARITIES // 64)]
+_SKETCH = ["n_shingles", *_PACKED_NAMES, *_PARITY_NAMES]
 
 
 def _set_key(hashes: np.ndarray) -> int:
@@ -36,6 +42,11 @@ def _set_key(hashes: np.ndarray) -> int:
     return int(mixed(hashes * np.uint64(0x9FB21C651E98DF25)).sum(dtype=np.uint64).view(np.int64))
 
 
+def _parities(hashes: np.ndarray) -> np.ndarray:
+    places = (hashes % np.uint64(N_PARITIES)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=N_PARITIES) & 1).astype(bool)).view(np.int64)
+
+
 def _signatures(size: int):
     n_bands = N_MINIMA // BAND
 
@@ -46,9 +57,10 @@ def _signatures(size: int):
                 hashes, rows = shingle_hashes(data, bounds, size)
                 n = len(rows) - 1
                 counts, keys = np.zeros(n, np.int64), np.zeros(n, np.int64)
+                odd = np.zeros((n, len(_PARITY_NAMES)), np.int64)
                 for i in np.flatnonzero(np.diff(rows)):
                     own = np.unique(hashes[rows[i]:rows[i + 1]])
-                    counts[i], keys[i] = len(own), _set_key(own)
+                    counts[i], keys[i], odd[i] = len(own), _set_key(own), _parities(own)
                 full = np.flatnonzero(counts)
                 minima = np.zeros((n, N_MINIMA), np.uint32)
                 if len(full):
@@ -62,10 +74,10 @@ def _signatures(size: int):
                 bands = mixed((grouped * _BAND_FACTORS).sum(axis=2) + np.arange(n_bands, dtype=np.uint64))
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(first, n).cast(pa.int64()), pa.array(counts), pa.array(keys),
-                     *map(pa.array, packed),
+                     *map(pa.array, packed), *map(pa.array, odd.T),
                      pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * n_bands),
                                               pa.array(bands.view(np.int64).ravel()))],
-                    ["doc_id", "n_shingles", "item", *_PACKED_NAMES, "bands"])
+                    ["doc_id", "n_shingles", "item", *_PACKED_NAMES, *_PARITY_NAMES, "bands"])
     return run
 
 
@@ -82,9 +94,10 @@ def _shingle_sets(size: int):
 
 
 def _likely(min_percent: int):
-    """Whether the set sizes allow the threshold and the bits estimate a similarity of at least
-    the threshold less five standard deviations.  Two minima's bits agree with a chance of
-    similarity + (1 - similarity) / 2**BITS."""
+    """Whether set sizes and parities allow the threshold and the minima's bits estimate a
+    similarity of at least the threshold less five standard deviations.  Two minima's bits
+    agree with a chance of similarity + (1 - similarity) / 2**BITS.  Parities differ in as many
+    places as the sets do in shingles at most."""
     agree = min_percent / 100 + (1 - min_percent / 100) / 2**BITS
     least = N_MINIMA * agree - 5 * (N_MINIMA * agree * (1 - agree)) ** 0.5
 
@@ -92,7 +105,9 @@ def _likely(min_percent: int):
         differ = sum(F.bit_count(reduce(Column.bitwiseOR, [F.col(a + c).bitwiseXOR(F.col(b + c)) for c in columns]))
                      for columns in zip(*_PACKED))
         sizes = F.col(a + "n_shingles"), F.col(b + "n_shingles")
-        return (100 * F.least(*sizes) >= min_percent * F.greatest(*sizes)) & (F.lit(N_MINIMA) - differ >= least)
+        odd = sum(F.bit_count(F.col(a + c).bitwiseXOR(F.col(b + c))) for c in _PARITY_NAMES)
+        return ((100 * F.least(*sizes) >= min_percent * F.greatest(*sizes)) & (F.lit(N_MINIMA) - differ >= least)
+                & ((100 + min_percent) * odd <= (100 - min_percent) * (sizes[0] + sizes[1])))
     return test
 
 
@@ -108,9 +123,9 @@ def near_duplicates(docs: DataFrame, min_percent: int = 80, shingle_words: int =
     """
     signed = materialise(docs.select("doc_id", "text").mapInArrow(
         _signatures(shingle_words),
-        ", ".join(f"{c} long" for c in ["doc_id", "n_shingles", "item", *_PACKED_NAMES]) + ", bands array<long>"), "signatures")
+        ", ".join(f"{c} long" for c in ["doc_id", "n_shingles", "item", *_PACKED_NAMES, *_PARITY_NAMES]) + ", bands array<long>"), "signatures")
     classes = materialise(signed.where("n_shingles > 0").groupBy("item").agg(
-        F.min("doc_id").alias("first_id"), *[F.first(c).alias(c) for c in ["n_shingles", *_PACKED_NAMES, "bands"]]),
+        F.min("doc_id").alias("first_id"), *[F.first(c).alias(c) for c in [*_SKETCH, "bands"]]),
         "shingle-classes")
 
     def confirm(pairs: DataFrame) -> DataFrame:
@@ -127,8 +142,8 @@ def near_duplicates(docs: DataFrame, min_percent: int = 80, shingle_words: int =
                         F.size(F.array_intersect("x", "y")).alias("same")))
         return both.where(100 * F.col("same") >= min_percent * (F.col("nx") + F.col("ny") - F.col("same"))).select("a", "b")
 
-    members = classes.select("item", "n_shingles", *_PACKED_NAMES, F.explode("bands").alias("bucket"))
-    groups = link_buckets(members, _likely(min_percent), confirm, "near-duplicates")
+    members = classes.select("item", F.explode("bands").alias("bucket"))
+    groups = link_buckets(members, classes.select("item", *_SKETCH), _likely(min_percent), confirm, "near-duplicates")
     named = classes.select("item", "first_id").join(groups.withColumnRenamed("node", "item"), "item", "left")
     firsts = named.where("component is not null").groupBy("component").agg(F.min("first_id").alias("lowest"))
     named = named.join(firsts, "component", "left").select("item", F.coalesce("lowest", "first_id").alias("component_id"))
