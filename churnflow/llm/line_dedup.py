@@ -14,6 +14,9 @@ from churnflow.llm.buckets import link_buckets
 from churnflow.llm.common import materialise, unused_name
 from churnflow.operators.broadcast import broadcast_if_small
 
+# Any character but white space.
+WORD = r"[^\x20\x09-\x0D]"
+
 
 def segment_keys(line: Column, length: Column, edits: int) -> Column:
     """``array(struct(bucket, indexed))``: the segments of a line, and its substrings that may
@@ -63,17 +66,20 @@ def within_edits(a: str, b: str, edits: int) -> Column:
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> DataFrame:
-    """``doc_id, text_key, line_no, class_id, kept`` for every line of at least ``min_chars``
-    characters.
+    """``doc_id, text_key, line_no, class_id, kept`` for every line.
 
     Lines within ``edits`` edits of each other, directly or over other lines, are one class;
-    ``kept`` marks its first line, by doc_id and line number (from 0).  Shorter lines are too
-    short to tell a repeat from chance and are not judged.  A null text has no lines.
+    ``kept`` marks its first line, by doc_id and line number (from 0).  Lines of less than
+    ``min_chars`` characters, of which a few edits can make quite another line, are one class
+    only when they are equal.  Short lines without a word part paragraphs and are all kept.
+    A null text has no lines.
     Repeated rows count as one document, so their lines are judged alike; ``text_key`` tells
     apart different texts under one doc_id.
     """
-    lines = (docs.select("doc_id", F.xxhash64("doc_id", "text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-             .where(F.length("line") >= min_chars).withColumn("item", F.xxhash64("line")))
+    every = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    long = F.length("line") >= min_chars
+    every = every.withColumn("item", F.when(long | F.col("line").rlike(WORD), F.xxhash64("line")).otherwise(F.xxhash64("text_key", "line_no")))
+    lines = every.where(long)
     keys = lines.select("item", F.explode(segment_keys(F.col("line"), F.length("line"), edits)).alias("k")).select("item", "k.*")
     shared = (keys.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high"), F.max("indexed").alias("indexed"))
               .where("low < high and indexed").select("bucket"))
@@ -94,7 +100,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> Data
 
     groups = link_buckets(members, texts.select("item", "pairs"), likely, confirm, "lines")
     found = materialise(
-        lines.select("doc_id", "text_key", "line_no", "item").join(groups.withColumnRenamed("node", "item"), "item", "left")
+        every.select("doc_id", "text_key", "line_no", "item").join(groups.withColumnRenamed("node", "item"), "item", "left")
         .select("doc_id", "text_key", "line_no", F.coalesce("component", "item").alias("class_id")), "line-classes")
     place = F.struct("doc_id", "text_key", "line_no")
     repeated = found.groupBy("class_id").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -113,4 +119,4 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) ->
     text = F.when(F.col(drops).isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
     return (docs.withColumn(key, F.xxhash64("doc_id", "text")).join(dropped, key, "left").withColumn("text", text)
-            .where(F.col(drops).isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns))
+            .where(F.col(drops).isNull() | F.col("text").rlike(WORD)).select(*docs.columns))

@@ -94,10 +94,12 @@ def test_repeated_lines_equal_brute_force(spark):
     assert got == {i: f == i for i, f in enumerate(first)}
 
 
-def test_repeated_lines_leave_the_first_and_short_ones(spark):
-    long = "a line that is long enough to be judged"
-    left = line_dedup.drop_repeated_lines(docs_of(spark, [f"{long}\nok", f"new text\n{long}\nok", long, None, ""]))
-    assert {r.doc_id: r.text for r in left.collect()} == {0: f"{long}\nok", 1: "new text\nok", 3: None, 4: ""}
+def test_repeated_lines_leave_the_first_one_and_blank_lines(spark):
+    long = "a line that is long enough for edits"
+    texts = [f"{long}\n\nok", f"new text\n\n{long}\nok\noh", long, None, "", "ok"]
+    left = line_dedup.drop_repeated_lines(docs_of(spark, texts))
+    assert {r.doc_id: r.text for r in left.collect()} == {0: f"{long}\n\nok", 1: "new text\n\noh", 3: None, 4: ""}
+    assert line_dedup.repeated_lines(docs_of(spark, texts)).count() == sum(len(t.split("\n")) for t in texts if t is not None)
 
 
 def test_leaks_survive_replaced_words_and_punctuation(spark):
