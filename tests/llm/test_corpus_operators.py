@@ -122,6 +122,14 @@ def test_licence_phrases_are_counted_by_place(spark):
     assert license_scan.scan_licenses(docs_of(spark, [near])).first().labels == "mit"
 
 
+def test_licences_are_found_by_reference_and_by_passage(spark):
+    warranty = ("the software is provided as is without warranty of any kind express or implied including but not limited to "
+                "the warranties of merchantability fitness for a particular purpose and noninfringement in no event")
+    texts = ["Released under the MIT License.", f"{sentence(random.Random(2), 50)} {warranty}", "The rest of the work is in the hands of the reader."]
+    got = {r.doc_id: (r.labels, r.n_base) for r in license_scan.scan_licenses(docs_of(spark, texts)).collect()}
+    assert got == {0: ("mit", 0), 1: ("mit", 0), 2: ("", 0)}
+
+
 def test_text_statistics_equal_brute_force(spark):
     rng = random.Random(9)
     texts = [None, "", "a b c a b c a", "x\ny y\nx\n\n \n", "# $ é <b>"] + [sentence(rng, 200, 6) for _ in range(5)]
