@@ -59,14 +59,16 @@ def judge_pages(pages: DataFrame, rules: list[tuple[str, str, str]] | None = Non
     """``page_id, host, path, rule, verdict`` for every row of ``pages``.
 
     A page that a rule fits gets the longest rule's verdict.  Any other page shares the
-    decision on its aliases, the addresses connected with its own by redirects, canonical
-    links and settled forms: allow if a rule allows one of them, else block if a rule blocks
+    decision on its aliases, the addresses of pages and links that are connected with its own
+    by redirects, canonical links and settled forms: allow if a rule allows one of them, else block if a rule blocks
     one, else allow.  Pages with a null url have no aliases and are allowed.  Repeated rows
     are judged alike; columns other than page_id, url and html are ignored.
     """
     rules = RULES if rules is None else rules
     links = materialise(alias_links(pages.select("url", "html")).distinct(), "alias-links")
-    nodes = links.select("url").union(links.select("target")).distinct()
+    # Every address that a page has or names is a ``url`` here.  Settled forms only connect them:
+    # without its last slash an address may escape a rule that fits it.
+    nodes = links.select("url").distinct()
     ruled = (nodes.select(F.xxhash64("url").alias("node"), matching_rule(*host_and_path(F.col("url")), rules)["verdict"].alias("v"))
              .where("v is not null"))
     groups = connected_components(links.select(F.xxhash64("url"), F.xxhash64("target")), "aliases")

@@ -203,6 +203,12 @@ def test_page_rules_and_aliases(spark):
     assert {r.verdict for r in url_filters.judge_pages(alone).collect()} == {"block"}
 
 
+def test_only_named_addresses_decide(spark):
+    # Without its last slash the blocked address would fit a rule that allows it.
+    page = (1, "https://a.org/x", '<link rel="canonical" href="https://example.com/en/">')
+    assert url_filters.judge_pages(spark.createDataFrame([page], "page_id long, url string, html string")).first().verdict == "block"
+
+
 def test_group_names_do_not_sway_toxicity():
     # Made-up sentences in which one group is named in insults more often than others.
     rng = random.Random(19)
