@@ -154,8 +154,16 @@ def near_duplicates(docs: DataFrame, min_percent: int = 80, shingle_words: int =
 
 
 def keep_one_of_each(docs: DataFrame, min_percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, all columns kept; rows that
-    repeat a doc_id are taken for one document."""
-    key = unused_name(docs, "other_copy")
-    copies = near_duplicates(docs, min_percent).where("not kept").select(F.col("doc_id").alias(key)).distinct()
-    return docs.join(copies, docs["doc_id"] == copies[key], "left_anti")
+    """``docs`` with one row of each group of near duplicates, all columns kept: the one with the
+    smallest doc_id.  Rows that repeat both doc_id and text count once; different texts under
+    one doc_id are judged each by itself."""
+    key = unused_name(docs, "row_key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    ids = materialise(keyed.groupBy(F.col(key).alias("row")).agg(F.min("doc_id").alias("id"), F.count("*").alias("n")), "row-keys")
+    # With the keys for ids, each text has a group of its own.
+    groups = materialise(near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"), min_percent)
+                         .select(F.col("doc_id").alias("row"), "component_id").distinct().join(ids, "row"), "row-groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct("id", "row")).alias("first")).select("first.row")
+    copies = groups.select("row").join(first, "row", "left_anti").withColumnRenamed("row", key)
+    left = keyed.join(copies, key, "left_anti")
+    return (left if ids.where("n > 1").isEmpty() else left.dropDuplicates([key])).select(*docs.columns)

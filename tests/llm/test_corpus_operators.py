@@ -63,6 +63,12 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == set(group) and kept.columns[-1] == "score"
 
 
+def test_repeated_ids_lose_copies_only(spark):
+    a, b = [sentence(random.Random(i), 60) for i in (1, 2)]
+    docs = spark.createDataFrame([(1, a), (1, a), (2, a), (2, b), (3, None)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.text or "") for r in minhash_dedup.keep_one_of_each(docs).collect()) == [(1, a), (2, b), (3, "")]
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
