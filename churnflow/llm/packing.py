@@ -121,8 +121,8 @@ def plan_phases(totals: list[int], weights: list[float], window: int) -> list[Ph
         total = sum(w for w, n in zip(weights, left) if n)
         length = min(n * total / w for w, n in zip(weights, left) if n)
         sends = [min(n, round(length * w / total)) if n else 0 for w, n in zip(weights, left)]
-        # Less than a window cannot hold a mixture, so what is left then goes in one phase.
-        if sum(left) - sum(sends) < window or sum(sends) < window:
+        # Rounding may leave a token of each queue.
+        if sum(left) - sum(sends) <= len(left):
             sends = list(left)
         below = [0]
         for n in sends:
@@ -167,6 +167,24 @@ class Placement:
             at += length
 
 
+def _take_turns(rows: DataFrame, sources: DataFrame, weight: float, window: int) -> DataFrame:
+    """``rows`` of several sources, ``first`` changed from the place in the source to that in
+    the queue they share.
+
+    A document's turn comes when its source, at its share of ``weight``, has sent what stands
+    before it.  Turns are cut into steps in which all sources together send about a window.
+    """
+    least = weight / window
+    turn = F.col("first") / F.greatest("weight", F.lit(least)) * least
+    rows = (rows.join(broadcast_if_small(sources.select("source", "weight")), "source")
+            .withColumn("turn", turn).withColumn("step", F.floor("turn")))
+    steps = materialise(rows.groupBy("step").agg(F.sum("n_tokens").alias("n")), "shared-steps")
+    steps = steps.select("step", (F.sum("n").over(Window.orderBy("step")) - F.col("n")).alias("base"))
+    before = F.sum("n_tokens").over(Window.partitionBy("step").orderBy("turn", "source", "first")) - F.col("n_tokens")
+    return (rows.withColumn("before", before).join(broadcast_if_small(steps), "step")
+            .withColumn("first", F.col("base") + F.col("before")).drop("weight", "turn", "step", "before", "base"))
+
+
 def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, sequences_per_window: int = 64,
          weights: dict[str, float] | None = None, max_queues: int = 200) -> DataFrame:
     """One row for each piece of a document: ``doc_id, start, length, ids_crc32, doc_tokens,
@@ -176,28 +194,35 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, sequences_per
     last.  Windows of ``sequences_per_window`` sequences hold the sources in the proportions
     of ``weights``, while they last; without weights, in those of the whole corpus, which
     every window then keeps to the end.  The ``max_queues`` sources with the most tokens have
-    queues of their own; the others share one (and the mean of their weights).  A null text
+    queues of their own.  The others share one, with the sum of their weights; in it their
+    documents take turns by weight, and go on with the share of those that have run out.  A
+    source that ``weights`` does not name has weight 1.  A null text
     is empty and gives the end id alone, a null source counts as an empty name, repeated rows
     are packed as often as they occur, and an empty table gives no rows.
     """
     window = length * sequences_per_window
     tokens = materialise(tokenise(docs, tokenizer_path), "token-ids")
     blocks = materialise(tokens.groupBy("source", "block").agg(F.sum("n_tokens").alias("n")), "token-blocks")
-    top = (blocks.groupBy("source").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "source").limit(max_queues).collect())
-    total = blocks.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    totals = [r.n for r in top]
-    shares = [float((weights or {}).get(r.source, 1.0)) if weights else float(r.n) for r in top]
-    if total > sum(totals):
+    sources = blocks.groupBy("source").agg(F.sum("n").alias("n"))
+    if weights:
+        given = docs.sparkSession.createDataFrame([(s, float(w)) for s, w in weights.items()], "source string, weight double")
+        sources = sources.join(given, "source", "left").fillna(1.0, ["weight"])
+    else:
+        sources = sources.withColumn("weight", F.col("n").cast("double"))
+    top = sources.orderBy(F.desc("n"), "source").limit(max_queues).collect()
+    total, weight = sources.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("weight"), F.lit(0.0))).first()
+    totals, shares = [r.n for r in top], [r.weight for r in top]
+    shared = total > sum(totals)
+    if shared:
         totals.append(total - sum(totals))
-        shares.append(sum(shares) / len(shares) if weights else float(totals[-1]))
+        shares.append(weight - sum(shares))
     # Shares of less than a token a window would starve a queue.
     shares = [max(s, sum(shares) / window) for s in shares]
     placement = Placement(plan_phases(totals, shares, window), window)
     queue_of = {r.source: i for i, r in enumerate(top)}
     names = F.create_map(*[F.lit(x) for pair in queue_of.items() for x in pair]) if top else F.create_map()
     queue = F.coalesce(F.try_element_at(names.cast("map<string,int>"), F.col("source")), F.lit(len(top)))
-    before = F.sum("n").over(Window.partitionBy("queue").orderBy("block", "source")) - F.col("n")
+    before = F.sum("n").over(Window.partitionBy("source").orderBy("block")) - F.col("n")
     bases = blocks.withColumn("queue", queue).select("source", "block", "queue", before.alias("base"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,7 +244,11 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, sequences_per
     fields = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     schema = pa.schema([(f, pa.int64()) for f in fields] + [("ids", pa.binary())])
     placed = tokens.join(broadcast_if_small(bases), ["source", "block"]).select(
-        "doc_id", (F.col("base") + F.col("start")).alias("first"), "queue", "ids")
+        "doc_id", (F.col("base") + F.col("start")).alias("first"), "queue", "ids", "source", "n_tokens")
+    if shared:
+        rest = _take_turns(placed.where(F.col("queue") == len(top)), sources, shares[-1], window)
+        placed = placed.where(F.col("queue") < len(top)).unionByName(rest)
+    placed = placed.select("doc_id", "first", "queue", "ids")
     return placed.mapInArrow(cut, ", ".join(f"{f} long" for f in fields) + ", ids binary")
 
 

@@ -184,6 +184,31 @@ def test_mixture_follows_weights_while_sources_last():
     assert sorted(taken) == list(range(10_000))
 
 
+def test_a_tiny_source_does_not_end_the_mixture():
+    phases = packing.plan_phases([10_000, 10_000, 10], [0.7, 0.2, 0.1], 1000)
+    assert [p.below for p in phases] == [(0, 70, 90, 100), (0, 9930, 12767, 12767), (0, 0, 7143, 7143)]
+    place = packing.Placement(phases, 1000)
+    taken = [x for q, n in enumerate((10_000, 10_000, 10)) for at, run in place.runs(q, 0, n) for x in range(at, at + run)]
+    assert sorted(taken) == list(range(20_010))
+
+
+def test_sources_of_the_shared_queue_keep_their_weights(spark):
+    rng = random.Random(23)
+    texts = [(i, f"s{i // 40}", sentence(rng, 30 if i < 40 else 10)) for i in range(120)]
+    docs = spark.createDataFrame(texts, "doc_id long, source string, text string").coalesce(1)
+    rows = packing.pack(docs, packing.default_tokenizer(), 64, 4, {"s0": 1.0, "s1": 3.0}, max_queues=1).collect()
+    sent = Counter()
+    for r in rows:
+        if r.sequence_id < 12:
+            sent[r.doc_id // 40] += r.length
+    assert 2 < sent[1] / sent[2] < 4 and 0.7 < sent[0] / sent[2] < 1.4
+    at = 0
+    for place, length in sorted((r.sequence_id * 64 + r.offset, r.length) for r in rows):
+        assert place == at
+        at += length
+    assert at == sum({r.doc_id: r.doc_tokens for r in rows}.values())
+
+
 def test_shards_keep_their_limit(spark, scratch):
     rng = random.Random(17)
     docs = docs_of(spark, [sentence(rng, 50) for _ in range(300)] + [None])
