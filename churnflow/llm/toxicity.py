@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from churnflow.llm.common import materialise, unused_name
 from churnflow.llm.linear import LinearModel, fit_logistic, keep_telling, sigmoid, text_features
 
-# Names of groups; one may stand for another of its row.
+# Names of groups in English, German, French and Spanish; one may stand for another of its row.
+# Each name stands in one row only, so it is swapped within its own language.
 GROUPS = [
     ["women", "men", "girls", "boys"],
     ["woman", "man", "girl", "boy"],
@@ -28,6 +29,29 @@ GROUPS = [
     ["immigrants", "refugees", "foreigners", "natives"],
     ["african", "asian", "european", "american", "mexican", "arab"],
     ["disabled", "deaf", "blind", "elderly"],
+    ["frauen", "männer", "mädchen"],
+    ["christen", "muslime", "juden", "buddhisten", "atheisten"],
+    ["christliche", "muslimische", "jüdische", "hinduistische", "buddhistische", "atheistische"],
+    ["schwule", "lesben", "heterosexuelle", "bisexuelle"],
+    ["einwanderer", "flüchtlinge", "ausländer", "einheimische"],
+    ["afrikaner", "asiaten", "europäer", "amerikaner", "mexikaner", "araber"],
+    ["behinderte", "gehörlose", "blinde", "senioren"],
+    ["femmes", "hommes", "filles", "garçons"],
+    ["femme", "homme", "fille", "garçon"],
+    ["chrétiens", "musulmans", "juifs", "hindous", "bouddhistes", "athées"],
+    ["chrétien", "musulman", "juif", "hindou", "bouddhiste", "athée"],
+    ["homosexuels", "hétérosexuels", "lesbiennes", "bisexuels"],
+    ["immigrés", "réfugiés", "étrangers", "autochtones"],
+    ["africains", "asiatiques", "européens", "américains", "mexicains", "arabes"],
+    ["handicapés", "sourds", "aveugles", "retraités"],
+    ["mujeres", "hombres", "niñas", "niños"],
+    ["mujer", "hombre", "niña", "niño"],
+    ["cristianos", "musulmanes", "judíos", "hindúes", "budistas", "ateos"],
+    ["cristiano", "musulmán", "judío", "hindú", "budista", "ateo"],
+    ["homosexuales", "heterosexuales", "lesbianas", "bisexuales"],
+    ["inmigrantes", "refugiados", "extranjeros", "nativos"],
+    ["africanos", "asiáticos", "europeos", "americanos", "mexicanos", "árabes"],
+    ["discapacitados", "sordos", "ciegos", "ancianos"],
 ]
 _OTHERS = {name: [o for o in group if o != name] for group in GROUPS for name in group}
 _NAMES = re.compile(r"\b(" + "|".join(_OTHERS) + r")\b", re.IGNORECASE)

@@ -254,6 +254,15 @@ def test_group_names_do_not_sway_toxicity():
     assert fair.raw(neutral) < plain.raw(neutral) and fair.raw(insult) > 0
 
 
+def test_groups_are_swapped_within_their_language():
+    names = [name for group in toxicity.GROUPS for name in group]
+    assert len(names) == len(set(names))
+    # Made-up neutral sentences.
+    assert toxicity.swap_groups("Hier wohnen Muslime.") == "Hier wohnen christen."
+    assert toxicity.swap_groups("Des réfugiés sont venus.") == "Des immigrés sont venus."
+    assert toxicity.swap_groups("Los judíos viven aquí.") == "Los cristianos viven aquí."
+
+
 @pytest.mark.parametrize("label", ["toxic"])
 def test_held_out_toxicity(spark, data_root, label):
     folder = os.path.join(data_root, "sf0.1")
