@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnflow.llm import (decontamination, license_scan, line_dedup, minhash_dedup, packing, quality_classifier,
-                           quality_rules, sharding, toxicity, url_filters)
+from churnflow.llm import (decontamination, html_extraction, license_scan, line_dedup, minhash_dedup, packing,
+                           quality_classifier, quality_rules, sharding, toxicity, url_filters)
 from churnflow.sources.tables import read_table
 
 SHARD_BYTES = 32 << 20
@@ -64,3 +64,8 @@ def pack_job(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document by co-trained classifiers."""
     return quality_classifier.score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def main_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return html_extraction.extract_main_text(read_table(spark, folder, "pages"))
