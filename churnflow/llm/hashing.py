@@ -13,7 +13,8 @@ _BYTE[65:91] = _BYTE[97:123]  # A-Z count as a-z
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BASE = 0x9E3779B97F4A7C15
 _POWERS: dict[int, np.ndarray] = {}
-MAX_BYTES = 2_000_000
+# Bytes hashed at a time; the arrays for it take about forty times as much memory.
+MAX_BYTES = 250_000
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -48,9 +49,30 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         low = high
 
 
+def _whole_words(data: np.ndarray) -> Iterator[np.ndarray]:
+    """``data`` in stretches that end at white space, of ``MAX_BYTES`` unless a word is longer."""
+    low = 0
+    while low < len(data):
+        high = min(low + MAX_BYTES, len(data))
+        if high < len(data):
+            inner = np.flatnonzero(_SPACE[data[low + 1:high]])
+            if len(inner):
+                high = low + 1 + int(inner[-1])
+            else:
+                while high < len(data) and not _SPACE[data[high]]:
+                    high += 1
+        yield data[low:high]
+        low = high
+
+
 def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word between white space, A-Z as a-z, and the word bounds of each row."""
     n = len(data)
+    if n > MAX_BYTES and len(bounds) == 2:
+        parts = list(_whole_words(data))
+        if len(parts) > 1:
+            words = np.concatenate([word_hashes(part, np.array([0, len(part)]))[0] for part in parts])
+            return words, np.array([0, len(words)])
     inside = np.zeros(n + 1, bool)
     inside[:n] = ~_SPACE[data]
     begins = inside[:n].copy()

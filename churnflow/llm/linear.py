@@ -11,26 +11,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnflow.llm import hashing
 from churnflow.llm.hashing import _BASE, _BYTE, mixed, powers, text_chunks, word_hashes
 
 DIMENSIONS = 1 << 18
 GRAM_BYTES = (5, 7)
 
 
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (mixed(hashes) >> np.uint64(46)).astype(np.int32)
+
+
+def _grams(data: np.ndarray) -> list[np.ndarray]:
+    """For each size in ``GRAM_BYTES`` the features of all runs of so many bytes, in order."""
+    n = len(data)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(_BYTE[data] * powers(_BASE, n)[:n], out=sums[1:])
+    inverse = powers(pow(_BASE, -1, 2**64), n + 1)
+    return [_slots((sums[g:] - sums[:-g]) * inverse[:n + 1 - g] + np.uint64(g)) if n >= g else np.zeros(0, np.int32)
+            for g in GRAM_BYTES]
+
+
 def text_features(texts: pa.Array) -> Iterator[np.ndarray]:
     """For each text its distinct features: hashes of its words and of its 5- and 7-byte runs,
     A-Z as a-z.  A null or empty text has none."""
     seen = np.zeros(DIMENSIONS, bool)
     for _, data, bounds in text_chunks(texts):
-        n = len(data)
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTE[data] * powers(_BASE, n)[:n], out=sums[1:])
-        inverse = powers(pow(_BASE, -1, 2**64), n + 1)
-        slot = lambda h: (mixed(h) >> np.uint64(46)).astype(np.int32)
-        grams = [slot((sums[g:] - sums[:-g]) * inverse[:n + 1 - g] + np.uint64(g)) if n >= g else np.zeros(0, np.int32)
-                 for g in GRAM_BYTES]
         words, rows = word_hashes(data, bounds)
-        words = slot(words)
+        words = _slots(words)
+        # A text longer than a stretch comes alone; its stretches overlap by a run less one byte.
+        long = len(data) > hashing.MAX_BYTES
+        grams = [] if long else _grams(data)
+        for low in range(0, len(data) if long else 0, hashing.MAX_BYTES):
+            for values in _grams(data[low:low + hashing.MAX_BYTES + max(GRAM_BYTES) - 1]):
+                seen[values] = True
         for i in range(len(bounds) - 1):
             low, high = bounds[i], bounds[i + 1]
             seen[words[rows[i]:rows[i + 1]]] = True
