@@ -20,7 +20,10 @@ WORD = r"[^\x20\x09-\x0D]"
 
 def segment_keys(line: Column, length: Column, edits: int) -> Column:
     """``array(struct(bucket, indexed))``: the segments of a line, and its substrings that may
-    equal a segment of a line up to ``edits`` characters shorter."""
+    equal a segment of a line up to ``edits`` characters shorter.
+
+    ``line`` is in UTF-32, where a substring is found without reading what stands before it.
+    """
     keys = []
     parts = edits + 1
     for shorter in range(edits + 1):
@@ -33,7 +36,7 @@ def segment_keys(line: Column, length: Column, edits: int) -> Column:
             # Edits before the segment shift it by as many places at most, those after it
             # likewise, counted from the end.
             for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
-                text = F.substring(line, (start + shift + 1).cast("int"), width.cast("int"))
+                text = F.substring(line, (4 * (start + shift) + 1).cast("int"), (4 * width).cast("int"))
                 keys.append(F.struct(F.xxhash64(size, F.lit(i), text).alias("bucket"),
                                      F.lit(shorter == 0 and shift == 0).alias("indexed")))
     return F.array(*keys)
@@ -80,7 +83,10 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> Data
     long = F.length("line") >= min_chars
     every = every.withColumn("item", F.when(long | F.col("line").rlike(WORD), F.xxhash64("line")).otherwise(F.xxhash64("text_key", "line_no")))
     lines = every.where(long)
-    keys = lines.select("item", F.explode(segment_keys(F.col("line"), F.length("line"), edits)).alias("k")).select("item", "k.*")
+    wide = lines.select("item", F.length("line").alias("length"), F.encode("line", "UTF-32").alias("line"))
+    keys = wide.select("item", F.explode(segment_keys(F.col("line"), F.col("length"), edits)).alias("k")).select("item", "k.*")
+    # Read twice: to find the segments that different lines share, and then their lines.
+    keys = materialise(keys, "segments")
     shared = (keys.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high"), F.max("indexed").alias("indexed"))
               .where("low < high and indexed").select("bucket"))
     shared = materialise(shared, "shared-segments")
@@ -103,7 +109,9 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> Data
         every.select("doc_id", "text_key", "line_no", "item").join(groups.withColumnRenamed("node", "item"), "item", "left")
         .select("doc_id", "text_key", "line_no", F.coalesce("component", "item").alias("class_id")), "line-classes")
     place = F.struct("doc_id", "text_key", "line_no")
-    repeated = found.groupBy("class_id").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Written first, so that Spark can split the join on a class that holds very many lines.
+    repeated = materialise(found.groupBy("class_id").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+                           .where("n > 1").drop("n"), "repeated-classes")
     return found.join(repeated, "class_id", "left").select(
         "doc_id", "text_key", "line_no", "class_id", (F.col("first").isNull() | F.col("first").eqNullSafe(place)).alias("kept"))
 
