@@ -26,8 +26,14 @@ def _seed_rows(texts: DataFrame, *keep: str) -> DataFrame:
             .select(*keep, "words", "place", F.explode(hashes).alias("seed")))
 
 
-def _equal_words(a: Column, b: Column) -> Column:
-    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same))
+def _most_equal(a: Column, b: Column, window: int) -> Column:
+    """The most places of a ``window`` at which both lists have the same word."""
+    same = F.zip_with(a, b, lambda x, y: F.when(x == y, 1).otherwise(0))
+    # Equal words before each place; a window's count is the difference of two of them.
+    before = F.aggregate(same, F.array(F.lit(0)), lambda sums, x: F.concat(sums, F.array(F.element_at(sums, -1) + x)))
+    ends = F.sequence(F.least(F.lit(window), F.size(a)), F.size(a))
+    return F.element_at(F.transform(F.array(before), lambda sums: F.array_max(F.transform(
+        ends, lambda end: F.get(sums, end) - F.get(sums, F.greatest(F.lit(0), end - window))))), 1)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 20, min_percent: int = 80) -> DataFrame:
@@ -45,20 +51,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 20, min_perc
     items = benchmark.select("item_id", plain_words_of(F.col("text")).alias("words"))
     seeds = (_seed_rows(items.distinct(), "item_id")
              .select("seed", "item_id", F.col("place").alias("item_place"), F.col("words").alias("item_words")))
-    start = F.greatest(F.lit(0), F.least(F.col("item_place") - F.lit((window - SPAN) // 2),
-                                         F.size("item_words") - F.lit(window)))
+    # The words of all windows that hold the seed.
+    start = F.greatest(F.lit(0), F.col("item_place") + F.lit(SPAN - window))
     seeds = materialise(seeds.select(
         "seed", "item_id", (F.col("item_place") - start).alias("before"),
-        F.slice("item_words", start + 1, F.lit(window)).alias("passage")), "benchmark-seeds")
+        F.slice("item_words", start + 1, F.col("item_place") - start + F.lit(max(window, SPAN))).alias("passage")), "benchmark-seeds")
     texts = docs.select("doc_id", plain_words_of(F.col("text")).alias("words"))
     # A hit near a text's start is compared from the text's first word on.
     first = F.col("place") - F.col("before")
     missing = F.greatest(F.lit(0), -first)
     hits = _seed_rows(texts, "doc_id").join(broadcast_if_small(seeds), "seed").select(
-        "doc_id", "item_id", F.size("passage").alias("n_compared"),
-        F.slice("passage", missing + 1, F.size("passage")).alias("passage"),
-        F.slice("words", first + missing + 1, F.size("passage") - missing).alias("found"))
-    compared = hits.select("doc_id", "item_id", "n_compared", _equal_words(F.col("passage"), F.col("found")).alias("n_equal"))
+        "doc_id", "item_id", F.least(F.lit(window), F.size("passage")).alias("n_compared"), "passage",
+        F.concat(F.array_repeat(F.lit(None).cast("string"), missing),
+                 F.slice("words", first + missing + 1, F.size("passage") - missing)).alias("found"))
+    compared = hits.select("doc_id", "item_id", "n_compared", _most_equal(F.col("passage"), F.col("found"), window).alias("n_equal"))
     best = compared.groupBy("doc_id", "item_id").agg(F.max(F.struct(
         (F.col("n_equal") / F.col("n_compared")).alias("share"), "n_equal", "n_compared")).alias("best"))
     return (best.select("doc_id", "item_id", "best.n_equal", "best.n_compared")

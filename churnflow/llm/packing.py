@@ -65,6 +65,9 @@ class WordTokenizer:
         return ids + end
 
     def ids(self, text: str) -> bytes:
+        # The tokenizer takes these for symbols, Python for white space.
+        if any(c in text for c in "\x1c\x1d\x1e\x1f"):
+            return self._encode(text)
         words, known = text.split(), self._words
         if len(known) > _CACHED_WORDS:
             known.clear()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnflow.llm.common import materialise
+from churnflow.llm.common import materialise, unused_name
 from churnflow.operators.broadcast import broadcast_if_small
 from churnflow.session import work_dir
 
@@ -59,20 +59,21 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
 
     No shard exceeds ``max_bytes``, but for a single larger document or exact repeats of one
     row, which no hash can part.  A null text has 0 bytes; an empty table gives no rows.
+    Earlier columns named ``shard`` and ``shard_bytes`` are replaced, all others kept.
     """
     sizes = materialise(docs.select(_hash().alias("hash"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
                                     .alias("n_bytes")), "document-sizes")
     directory = plan_shards(sizes, max_bytes)
     depths = [r.depth for r in directory.select("depth").distinct().orderBy("depth").collect()]
-    placed = docs.select(*[c for c in docs.columns if c.lower() not in ("shard", "shard_bytes")], _hash().alias("_hash"))
-    probes = F.array(*[F.struct(F.lit(d).alias("depth"), F.shiftrightunsigned("_hash", _BITS - d).alias("cell")) for d in depths])
-    if len(depths) == 1:
-        placed = placed.withColumn("depth", F.lit(depths[0])).withColumn("cell", F.shiftrightunsigned("_hash", _BITS - depths[0]))
-    elif depths:
-        placed = placed.withColumn("_probe", F.explode(probes)).select("*", "_probe.*").drop("_probe")
+    hashed, depth, cell = [unused_name(docs, name) for name in ("hash", "depth", "cell")]
+    placed = docs.select(*[c for c in docs.columns if c.lower() not in ("shard", "shard_bytes")], _hash().alias(hashed))
+    probes = F.array(*[F.struct(F.lit(d).alias(depth), F.shiftrightunsigned(hashed, _BITS - d).alias(cell)) for d in depths])
+    if depths:
+        placed = placed.select("*", F.inline(probes))
     else:
-        placed = placed.withColumn("depth", F.lit(0)).withColumn("cell", F.lit(0).cast("long"))
-    return placed.join(broadcast_if_small(directory), ["depth", "cell"]).drop("depth", "cell", "_hash")
+        placed = placed.withColumns({depth: F.lit(0), cell: F.lit(0).cast("long")})
+    directory = directory.withColumnsRenamed({"depth": depth, "cell": cell})
+    return placed.join(broadcast_if_small(directory), [depth, cell]).drop(depth, cell, hashed)
 
 
 def write_shards(docs: DataFrame, max_bytes: int, path: str | None = None) -> DataFrame:

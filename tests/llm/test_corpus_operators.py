@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from churnflow.llm import (decontamination, license_scan, line_dedup, minhash_dedup, packing, quality_rules, sharding,
                            toxicity, url_filters)
@@ -119,6 +120,28 @@ def test_leaks_survive_replaced_words_and_punctuation(spark):
     assert {r.doc_id for r in decontamination.remove_leaking(docs, bench).collect()} == {0, 3, 4}
 
 
+def test_leaks_equal_brute_force(spark):
+    rng, docs = random.Random(29), []
+    items = [sentence(rng, n).split() for n in (40, 40, 25, 20, 12, 8)]
+    for i in range(150):
+        item = items[i % len(items)]
+        low = rng.randrange(max(1, len(item) - 19))
+        passage = item[low:low + 20]
+        for k in rng.sample(range(len(passage)), rng.randrange(len(passage) // 4 + 1)):
+            passage[k] = "other"
+        docs.append(sentence(rng, rng.choice([0, 3, 50])).split() + passage + sentence(rng, rng.choice([0, 3, 50])).split())
+
+    def leaks(doc, item):
+        size = min(20, len(item))
+        return any(5 * sum(x == y for x, y in zip(item[a:a + size], (["-"] * 20 + doc + ["-"] * 20)[b:b + size])) >= 4 * size
+                   for a in range(len(item) - size + 1) for b in range(len(doc) + 21))
+
+    true = {(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items) if leaks(doc, item)}
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs_of(spark, [" ".join(d) for d in docs]), bench).collect()}
+    assert got <= true and len(got) >= 0.97 * len(true) > 100
+
+
 def test_licence_phrases_are_counted_by_place(spark):
     text = "CC-BY and cc by. GNU General Public\nLicense; all rights reserved"
     rows = license_scan.scan_licenses(docs_of(spark, [text, None, "all rights are reserved", text])).collect()
@@ -211,12 +234,12 @@ def test_sources_of_the_shared_queue_keep_their_weights(spark):
 
 def test_shards_keep_their_limit(spark, scratch):
     rng = random.Random(17)
-    docs = docs_of(spark, [sentence(rng, 50) for _ in range(300)] + [None])
+    docs = docs_of(spark, [sentence(rng, 50) for _ in range(300)] + [None]).withColumns({"depth": F.lit(5), "cell": F.lit("c")})
     rows = sharding.write_shards(docs, 5000, scratch + "/shards").collect()
     sizes = Counter()
     for r in rows:
         sizes[r.shard] += len(r.text or "")
-    assert len(rows) == 301 and max(sizes.values()) <= 5000
+    assert len(rows) == 301 and max(sizes.values()) <= 5000 and all((r.depth, r.cell) == (5, "c") for r in rows)
     assert all(r.shard_bytes == sizes[r.shard] for r in rows)
 
 
