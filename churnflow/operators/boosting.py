@@ -34,6 +34,7 @@ class Trees:
     left: np.ndarray
     right: np.ndarray
     value: np.ndarray
+    rows: np.ndarray
     gains: np.ndarray
     base: float
 
@@ -48,6 +49,28 @@ class Trees:
             total += self.value[node]
         return 1 / (1 + np.exp(-total))
 
+    def expected(self) -> np.ndarray:
+        """For each node the mean value of the training rows that passed it."""
+        mean = self.value.copy()
+        # Children come after their parents.
+        for node in np.flatnonzero(self.feature >= 0)[::-1]:
+            sides = np.array([self.left[node], self.right[node]])
+            mean[node] = np.average(mean[sides], weights=self.rows[sides])
+        return mean
+
+    def contributions(self, x: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        """How much each feature moved each row's log-odds: on the way down a tree, the change of
+        the expected value at a split belongs to the feature split on."""
+        out, rows = np.zeros((len(x), len(self.gains))), np.arange(len(x))
+        for root in self.roots:
+            node = np.full(len(x), root)
+            while (inner := self.feature[node] >= 0).any():
+                at, own = rows[inner], node[inner]
+                low = x[at, self.feature[own]] <= self.threshold[own]
+                node[at] = np.where(low, self.left[own], self.right[own])
+                out[at, self.feature[own]] += expected[node[at]] - expected[own]
+        return out
+
     def dump(self) -> str:
         out = io.BytesIO()
         np.savez_compressed(out, **self.__dict__)
@@ -83,11 +106,11 @@ def fit_trees(x: np.ndarray, y: np.ndarray, n_trees: int, rate: float, num_leave
     share = np.clip(y.mean(), 1e-6, 1 - 1e-6)
     base = float(np.log(share / (1 - share)))
     raw = np.full(n, base)
-    nodes: dict[str, list] = {k: [] for k in ("feature", "threshold", "left", "right", "value")}
+    nodes: dict[str, list] = {k: [] for k in ("feature", "threshold", "left", "right", "value", "rows")}
     roots, gains = [], np.zeros(width)
 
-    def leaf() -> int:
-        for k, v in (("feature", -1), ("threshold", 0.0), ("left", 0), ("right", 0), ("value", 0.0)):
+    def leaf(size: int) -> int:
+        for k, v in (("feature", -1), ("threshold", 0.0), ("left", 0), ("right", 0), ("value", 0.0), ("rows", size)):
             nodes[k].append(v)
         return len(nodes["feature"]) - 1
 
@@ -111,7 +134,7 @@ def fit_trees(x: np.ndarray, y: np.ndarray, n_trees: int, rate: float, num_leave
     for _ in range(n_trees):
         p = 1 / (1 + np.exp(-raw))
         g, h = p - y, p * (1 - p)
-        roots.append(leaf())
+        roots.append(leaf(n))
         everything = np.arange(n)
         hist = histogram(everything)
         open_leaves = {roots[-1]: (everything, hist, best_split(hist))}
@@ -128,7 +151,7 @@ def fit_trees(x: np.ndarray, y: np.ndarray, n_trees: int, rate: float, num_leave
             hists = [None, None]
             hists[small] = histogram(parts[small])
             hists[1 - small] = hist - hists[small]
-            children = [leaf(), leaf()]
+            children = [leaf(len(part)) for part in parts]
             nodes["feature"][node], nodes["threshold"][node] = j, float(cuts[j][cut])
             nodes["left"][node], nodes["right"][node] = children
             gains[j] += gain
@@ -138,7 +161,8 @@ def fit_trees(x: np.ndarray, y: np.ndarray, n_trees: int, rate: float, num_leave
         for node, (rows, _, _) in open_leaves.items():
             nodes["value"][node] = float(-rate * g[rows].sum() / max(h[rows].sum(), 1e-9))
             raw[rows] += nodes["value"][node]
-    kinds = {"feature": np.int16, "threshold": np.float64, "left": np.int32, "right": np.int32, "value": np.float64}
+    kinds = {"feature": np.int16, "threshold": np.float64, "left": np.int32, "right": np.int32, "value": np.float64,
+             "rows": np.int32}
     return Trees(np.array(roots, np.int32), **{k: np.array(v, kinds[k]) for k, v in nodes.items()}, gains=gains, base=base)
 
 
@@ -179,3 +203,21 @@ class BoostedTrees(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
         return df.withColumn("churn_probability", probability(
             F.array(*[F.col(c).cast("double") for c in self.getOrDefault(self.inputCols)])))
+
+    def explain(self, df: DataFrame) -> DataFrame:
+        """Adds ``base`` and ``contributions``, one number for each of ``inputCols``; together they
+        are the log-odds of the row's probability."""
+        text, cache = self.getOrDefault(self.trees), {}
+        trees = self.fitted()
+        base = trees.base + float(trees.expected()[trees.roots].sum())
+
+        @F.pandas_udf("array<double>")
+        def contributions(x: pd.Series) -> pd.Series:
+            if "trees" not in cache:
+                cache["trees"] = Trees.parse(text)
+                cache["expected"] = cache["trees"].expected()
+            found = cache["trees"].contributions(np.stack(x.to_numpy()), cache["expected"]) if len(x) else []
+            return pd.Series(list(found), dtype="object")
+
+        return df.withColumn("base", F.lit(base)).withColumn("contributions", contributions(
+            F.array(*[F.col(c).cast("double") for c in self.getOrDefault(self.inputCols)])))

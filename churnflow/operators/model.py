@@ -15,7 +15,7 @@ from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnflow import config
@@ -114,6 +114,19 @@ def _prefix_stages(cols: ModelColumns) -> list:
     ]
 
 
+def hash_sample(rows: DataFrame, order: Column, total: int, size: int) -> DataFrame:
+    """The ``size`` rows that come first by the hash ``order``, of ``total``.
+
+    Hashes are spread evenly, so the rows below a threshold a little over the wanted share hold
+    them all; only those are sorted.
+    """
+    if total <= size:
+        return rows
+    share = (size + 8 * size**0.5 + 50) / total
+    near = rows.where(order < F.lit(int(-(2**63) + min(share, 1.0) * (2**64 - 2**12)))) if share < 1 else rows
+    return near.orderBy(order).limit(size)
+
+
 def fit_churn_models(trains: list[DataFrame], settings: BoostingSettings = BoostingSettings(),
                      label: str = config.LABEL) -> list[PipelineModel]:
     """Fit the whole pipeline on each of the given sets of labelled rows.
@@ -130,8 +143,7 @@ def fit_churn_models(trains: list[DataFrame], settings: BoostingSettings = Boost
         inputs = [c + "__code" for c in cols.categorical] + [c + "__in" for c in cols.numeric]
         rows = prefix.transform(with_label(train)).select(
             F.lit(i).alias("fit"), F.array(*[F.col(c).cast("double") for c in inputs]).alias("x"), F.col(LABEL_COL).alias("y"))
-        order = F.xxhash64(F.lit(settings.random_state), "x", "y")
-        return prefix, inputs, rows.orderBy(order).limit(settings.max_rows)
+        return prefix, inputs, hash_sample(rows, F.xxhash64(F.lit(settings.random_state), "x", "y"), train.count(), settings.max_rows)
 
     with ThreadPoolExecutor(max_workers=len(trains)) as pool:
         parts = list(pool.map(prepare, range(len(trains))))
@@ -160,9 +172,24 @@ def score(model: PipelineModel, df: DataFrame, keep: list[str] | None = None,
                          F.when(p > threshold, 1).otherwise(0).cast("long").alias("prediction"))
 
 
+def _feature_names(learner: BoostedTrees) -> list[str]:
+    return [c.removesuffix("__code").removesuffix("__in") for c in learner.getOrDefault(learner.inputCols)]
+
+
+def explain(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns of ``df``, ``churn_probability``, ``base`` and ``contributions``: by how much
+    each feature moved the row's log-odds of churn from ``base``, largest first."""
+    learner = model.stages[-1]
+    names = F.array(*[F.lit(n) for n in _feature_names(learner)])
+    explained = learner.explain(model.transform(df))
+    pairs = F.zip_with(names, "contributions", lambda n, c: F.struct((-c).alias("down"), n.alias("feature"), c.alias("contribution")))
+    return explained.select(*keep, "churn_probability", "base", F.transform(
+        F.array_sort(pairs), lambda p: F.struct(p["feature"].alias("feature"), p["contribution"].alias("contribution"))).alias("contributions"))
+
+
 def feature_importances(model: PipelineModel) -> list[tuple[str, float]]:
     """Each model input with its share of the total split gain (sums to 1)."""
     learner = model.stages[-1]
-    names = [c.removesuffix("__code").removesuffix("__in") for c in learner.getOrDefault(learner.inputCols)]
+    names = _feature_names(learner)
     gains = learner.fitted().gains
     return [(n, float(g / (gains.sum() or 1))) for n, g in zip(names, gains)]

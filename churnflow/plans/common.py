@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from churnflow.storage import delete_own_path, input_fingerprint, log, path_exists
 
-__all__ = ["delete_own_path", "input_fingerprint", "log", "path_exists", "sql_num"]
+__all__ = ["delete_own_path", "folder_key", "input_fingerprint", "log", "path_exists", "sql_num"]
 
 
 def sql_num(column: str) -> str:
@@ -14,3 +16,8 @@ def sql_num(column: str) -> str:
     false from Parquet column statistics that do not record NaN.
     """
     return f"(CASE WHEN CAST({column} AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE {column} END)"
+
+
+def folder_key(tables_dir: str) -> str:
+    """A short name for a table folder, for the jobs' own folders in shared storage."""
+    return hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]

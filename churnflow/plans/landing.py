@@ -5,7 +5,6 @@ ingest, and per-batch master tables.  Each job takes ``(spark, tables_dir)``.
 
 from __future__ import annotations
 
-import hashlib
 import threading
 import time
 import uuid
@@ -14,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnflow.operators.master import MASTER_COLUMNS, build_master
-from churnflow.plans.common import log
+from churnflow.plans.common import folder_key, log
 from churnflow.session import stable_dir, work_dir
 from churnflow.sources.ingest import (
-    IngestStopped, TABLES, ingest_landing, read_batches, read_ingested_table, write_zstd_parquet)
+    IngestStopped, TABLES, ingest_landing, read_ingested_table, write_zstd_parquet)
 from churnflow.sources.landing import header_fields, landing_table, with_batch
 from churnflow.sources.tables import LANDING_FILES, ChurnInputs, read_table
+from churnflow.storage import find_folders
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,14 +55,10 @@ def normalize_headers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return header_fields(_raw(spark, tables_dir))
 
 
-def _folder_key(tables_dir: str) -> str:
-    return hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 def ingest_raw_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest every landing file into ZSTD Parquet under the shared folder and report,
     per batch and expected table, whether it was written or skipped and its rows."""
-    out = stable_dir(spark, "landing", _folder_key(tables_dir))
+    out = stable_dir(spark, "landing", folder_key(tables_dir))
     return ingest_landing(spark, _raw(spark, tables_dir), out)
 
 
@@ -137,12 +133,13 @@ def master_for_landing_batches(spark: SparkSession, raw: DataFrame, out_dir: str
     master = build_master(inputs, by=["batch"]).select("batch", *MASTER_COLUMNS)
     path = f"{out_dir.rstrip('/')}/master.parquet"
     write_zstd_parquet(master, path, partition_by=["batch"])
-    return of_this_run(read_batches(spark, path), "train").select("batch", *MASTER_COLUMNS)
+    # A batch name stays text even if it looks like a number.
+    return of_this_run(spark.read.schema(master.schema).parquet(path), "train").select("batch", *MASTER_COLUMNS)
 
 
 def master_for_landing_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing batch, the 22-column master table built from its raw CSV lines alone."""
-    out = stable_dir(spark, "landing-master", _folder_key(tables_dir))
+    out = stable_dir(spark, "landing-master", folder_key(tables_dir))
     return master_for_landing_batches(spark, _raw(spark, tables_dir), out)
 
 
@@ -150,7 +147,7 @@ def parquet_zstd_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the listening logs as ZSTD Parquet into a folder (replacing what it held)
     and return the folder read back."""
     logs = read_table(spark, tables_dir, "user_logs")
-    path = stable_dir(spark, "sink", _folder_key(tables_dir), "user_logs.parquet")
+    path = stable_dir(spark, "sink", folder_key(tables_dir), "user_logs.parquet")
     write_zstd_parquet(logs, path)
     return spark.read.parquet(path)
 
@@ -169,14 +166,14 @@ def ingest_storage_saving_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """Storage of each ingested table kind: bytes of its landing CSV text (lines plus
     line breaks) against bytes of its ZSTD Parquet output, and the share saved."""
     raw = _raw(spark, tables_dir)
-    out = stable_dir(spark, "landing", _folder_key(tables_dir))
+    out = stable_dir(spark, "landing", folder_key(tables_dir))
     ingest_landing(spark, raw, out)
     mapping = F.create_map(*[x for k, v in LANDING_FILES.items() for x in (F.lit(k), F.lit(v))])
     csv = (with_batch(raw).select(mapping[F.col("file_name")].alias("table_name"),
                                   (F.octet_length("line") + 1).alias("bytes"))
            .where(F.col("table_name").isNotNull())
            .groupBy("table_name").agg(F.sum("bytes").cast("long").alias("csv_bytes")))
-    sizes = spark.createDataFrame([(t, _folder_bytes(spark, f"{out}/{t}.parquet")) for t in TABLES],
+    sizes = spark.createDataFrame([(t, sum(_folder_bytes(spark, p) for p in find_folders(spark, out, f"{t}.parquet"))) for t in TABLES],
                                   "table_name STRING, parquet_bytes BIGINT")
     return (csv.join(sizes, "table_name")
             .withColumn("saving", 1 - F.col("parquet_bytes") / F.col("csv_bytes")))

@@ -7,8 +7,6 @@ the test suite compares each job with its statement.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
@@ -20,7 +18,7 @@ from churnflow.operators.master import build_master, fill_and_cast, join_members
 from churnflow.operators.rollups import (
     days_since, parse_log_dates, parse_payment_dates, period_rollup, period_split,
     transaction_rollup, usage_rollup)
-from churnflow.plans.common import log, sql_num
+from churnflow.plans.common import folder_key, log, sql_num
 from churnflow.session import stable_dir
 from churnflow.sources.tables import read_inputs, read_table
 
@@ -292,15 +290,11 @@ def write_master(master: DataFrame, path: str) -> tuple[int, int]:
 
 def build_master_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the master table, write it to the shared folder and return it read back."""
-    path = stable_dir(spark, "master", _folder_key(tables_dir), "master.parquet")
+    path = stable_dir(spark, "master", folder_key(tables_dir), "master.parquet")
     write_master(master_table(spark, tables_dir), path)
     return spark.read.parquet(path)
 
 
-def _folder_key(tables_dir: str) -> str:
-    return hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 MASTER_TABLE_SQL = f"""
 WITH {PAYMENTS_CTE}, {USAGE_CTE}
 SELECT l.msno,

@@ -15,9 +15,10 @@ One training run (:func:`train_churn_model`):
    ``PipelineModel``) with one example input row, writes the run's report and appends
    it to the run-history table.
 
-Results are kept per input: the model store folder is keyed by a fingerprint of the
-input files and the learner settings, so jobs that need "the saved model" load the
-latest completed run for the same inputs and settings, and train one if there is none.
+The runs of one table folder and one set of learner settings share a model store, and all
+runs of the folder one history table.  Scoring takes the last saved model, whatever the
+tables hold by now.  Jobs that report on the training itself take the last run on the
+present input files.  Either trains only if there is no such run.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from churnflow import config
 from churnflow.operators.folds import stratified_folds
 from churnflow.operators.model import BoostingSettings, fit_churn_models, labelled_rows, score
 from churnflow.operators.ranking import exact_auc, roc_points
-from churnflow.plans.common import input_fingerprint, log, path_exists
+from churnflow.plans.common import folder_key, input_fingerprint, log
 from churnflow.storage import list_names, touch
 from churnflow.plans.master import example_row, master_table, write_master
 from churnflow.session import stable_dir
@@ -65,7 +66,11 @@ class TrainingRun:
         return f"{self.run_dir}/model"
 
     def model(self) -> PipelineModel:
-        return _FITTED.get(self.run_dir) or PipelineModel.load(self.model_path)
+        return self.fitted() or PipelineModel.load(self.model_path)
+
+    def fitted(self) -> PipelineModel | None:
+        """The model as it was fitted, if this process did it."""
+        return _FITTED.get(self.run_dir)
 
     def report(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.run_dir}/report.parquet")
@@ -85,24 +90,40 @@ class TrainingRun:
 
 def model_store(spark: SparkSession, tables_dir: str, settings: BoostingSettings,
                 k: int = config.N_SPLITS, seed: int = config.RANDOM_STATE) -> str:
-    """The model store folder of one input folder and learner settings."""
-    paths = [table_path(tables_dir, t) for t in INPUT_TABLES]
-    return stable_dir(spark, "models", input_fingerprint(spark, paths, settings.identity(), k, seed))
+    """The model store of one table folder and learner settings."""
+    return f"{stable_dir(spark, 'models', folder_key(tables_dir))}/{folder_key(repr((settings.identity(), k, seed)))}"
 
 
 def history_path(store: str) -> str:
-    """The run-history table of one model store (same inputs, same model settings)."""
-    return f"{store}/run_history.parquet"
+    """The history table of all runs on one table folder."""
+    return f"{store.rpartition('/')[0]}/run_history.parquet"
+
+
+def _inputs(spark: SparkSession, tables_dir: str) -> str:
+    """What the input files are like now."""
+    return input_fingerprint(spark, [table_path(tables_dir, t) for t in INPUT_TABLES])
+
+
+def _completed(spark: SparkSession, store: str, inputs: str | None = None) -> TrainingRun | None:
+    """The last completed run of a store (on the given inputs)."""
+    names = [n.split("-") for n in sorted(list_names(spark, f"{store}/completed"))]
+    runs = [run_id for _, run_id, of in names if inputs in (None, of)]
+    return TrainingRun(runs[-1], store) if runs else None
 
 
 def train_churn_model(spark: SparkSession, tables_dir: str, settings: BoostingSettings = BoostingSettings(),
                       k: int = config.N_SPLITS, seed: int = config.RANDOM_STATE,
                       history: str | None = None) -> TrainingRun:
-    """Cross-validate, refit, save and report one training run (see the module docstring).
-    """
-    store = model_store(spark, tables_dir, settings, k, seed)
+    """Cross-validate, refit, save and report one training run (see the module docstring)."""
+    return train_on_master(spark, master_table(spark, tables_dir), model_store(spark, tables_dir, settings, k, seed),
+                           _inputs(spark, tables_dir), settings, k, seed, history)
+
+
+def train_on_master(spark: SparkSession, master: DataFrame, store: str, inputs: str, settings: BoostingSettings = BoostingSettings(),
+                    k: int = config.N_SPLITS, seed: int = config.RANDOM_STATE, history: str | None = None) -> TrainingRun:
+    """One training run on a master table, kept in ``store``; ``inputs`` tells its input files apart."""
     run = TrainingRun(uuid.uuid4().hex, store)
-    total_rows, _ = write_master(master_table(spark, tables_dir), f"{run.run_dir}/master.parquet")
+    total_rows, _ = write_master(master, f"{run.run_dir}/master.parquet")
     used = labelled_rows(run.master(spark))
     stratified_folds(used, k, seed).write.mode("overwrite").parquet(f"{run.run_dir}/folded.parquet")
     folded = run.training_rows(spark).persist()
@@ -151,22 +172,23 @@ def train_churn_model(spark: SparkSession, tables_dir: str, settings: BoostingSe
         history or history_path(store))
     # The completion marker is created last, in one atomic step: a run is visible to
     # readers only once complete, and markers are never rewritten.
-    touch(spark, f"{store}/completed/{time.time_ns():020d}-{run.run_id}")
+    touch(spark, f"{store}/completed/{time.time_ns():020d}-{run.run_id}-{inputs}")
     log.info("training run %s: mean AUC %s over %d rows", run.run_id, values["mean_auc"], input_rows)
     return run
 
 
 def latest_run(spark: SparkSession, tables_dir: str, settings: BoostingSettings = BoostingSettings(),
                k: int = config.N_SPLITS, seed: int = config.RANDOM_STATE) -> TrainingRun:
-    """The latest completed run for these inputs and settings, training one if needed."""
-    store = model_store(spark, tables_dir, settings, k, seed)
-    done = sorted(list_names(spark, f"{store}/completed"))
-    if done:
-        return TrainingRun(done[-1].split("-", 1)[1], store)
-    if path_exists(spark, f"{store}/latest"):
-        # Stores written before completion markers existed point at their run this way.
-        return TrainingRun(spark.read.parquet(f"{store}/latest").first()["run_id"], store)
-    return train_churn_model(spark, tables_dir, settings, k, seed)
+    """The last completed run on the present input files, training one if needed."""
+    done = _completed(spark, model_store(spark, tables_dir, settings, k, seed), _inputs(spark, tables_dir))
+    return done or train_churn_model(spark, tables_dir, settings, k, seed)
+
+
+def saved_run(spark: SparkSession, tables_dir: str, settings: BoostingSettings = BoostingSettings(),
+              k: int = config.N_SPLITS, seed: int = config.RANDOM_STATE) -> TrainingRun:
+    """The run that saved the last model, whatever the tables hold now; trains only if no
+    model was ever saved."""
+    return _completed(spark, model_store(spark, tables_dir, settings, k, seed)) or train_churn_model(spark, tables_dir, settings, k, seed)
 
 
 # -- jobs ------------------------------------------------------------------------------
@@ -178,13 +200,9 @@ def train_churn_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_run_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every training run's report rows on these tables with the production settings,
-    tagged with the run id (a run is made first if there is none)."""
-    run = latest_run(spark, tables_dir)
-    if path_exists(spark, history_path(run.store)):
-        return spark.read.parquet(history_path(run.store)).select("run_id", "name", "value")
-    # A store written before it kept a history table: its latest run's report.
-    return run.report(spark).select(F.lit(run.run_id).alias("run_id"), "name", "value")
+    """The report rows of every training run on this table folder, tagged with the run id (a
+    run is made first if there is none)."""
+    return spark.read.parquet(history_path(saved_run(spark, tables_dir).store)).select("run_id", "name", "value")
 
 
 def stratified_folds_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,15 +1,13 @@
 """Ingest landing CSV files into typed, ZSTD-compressed Parquet tables.
 
-Each table kind is one Spark job over all batches: the parsed rows are written to
-``<out>/<table>.parquet`` partitioned by ``batch`` with dynamic partition overwrite, so
-
-* a batch whose file is present gets its partition replaced as a whole (a rerun never
-  duplicates a data line),
-* a batch whose file has a header and no data lines gets an empty partition in place of
-  earlier rows,
-* a batch whose file is absent writes nothing, and its earlier output stays untouched,
-* output of the job lands in a staging folder first and each batch partition is moved
-  into place only when the job commits, so readers never see a partly written batch
+Every file becomes one table, ``<out>/<batch>/<table>.parquet``.  All files of one kind are
+parsed in one Spark job; with several batches the parsed rows are staged by batch and each
+batch's part is then written to its place.  So
+
+* a file that is present replaces its table as a whole (a rerun never duplicates a line, and
+  a file with nothing but a header leaves an empty table),
+* an absent file writes nothing, and its earlier table stays untouched,
+* rows become visible when a table's write commits, so readers never see a partly written one
   and a stopped attempt leaves nothing behind that a rerun does not replace.
 
 Any parse or write error fails the run; only absent files are skipped (and reported).
@@ -17,17 +15,19 @@ Any parse or write error fails the run; only absent files are skipped (and repor
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnflow.storage import log, path_exists
+from churnflow.session import work_dir
 from churnflow.sources.landing import landing_table, with_batch
-from churnflow.sources.tables import LANDING_FILES
+from churnflow.sources.tables import LANDING_FILES, LANDING_SCHEMAS
+from churnflow.storage import find_folders, log
 
 TABLES = ["train", "members", "transactions", "user_logs"]
+WRITERS = 4
 
 
 class IngestStopped(RuntimeError):
@@ -62,50 +62,40 @@ def ingest_report(raw: DataFrame) -> DataFrame:
                     F.col("rows").cast("long").alias("rows")))
 
 
-def _empty_header_only(spark: SparkSession, report: DataFrame, out_dir: str, table: str) -> None:
-    """Replace earlier rows of batches whose file now has no data lines by an empty table.
-
-    A partitioned write replaces only partitions it has rows for, so these are written one
-    by one; there is one for each file that lost all its lines since the last run.
-    """
-    path = f"{out_dir.rstrip('/')}/{table}.parquet"
-    if not path_exists(spark, path):
-        return
-    emptied = report.where((F.col("table_name") == table) & (F.col("rows") == 0)).select("batch")
-    if emptied.isEmpty():
-        return
-    old = read_ingested_table(spark, out_dir, table)
-    folders = (old.select("batch", F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]*$", 1).alias("folder"))
-               .join(emptied, "batch", "left_semi").select("folder").distinct())
-    for row in folders.collect():
-        old.drop("batch").limit(0).write.mode("overwrite").option("compression", "zstd").parquet(f"{path}/{unquote(row.folder)}")
+def _stored_schema(table: str) -> T.StructType:
+    return T.StructType([T.StructField("batch", T.StringType()), *LANDING_SCHEMAS[table].fields])
 
 
 def ingest_landing(spark: SparkSession, raw: DataFrame, out_dir: str, stop_after: int | None = None) -> DataFrame:
-    """Parse every landing file of ``raw`` and write one partitioned table per kind.
+    """Parse every landing file of ``raw`` and write its table.
 
     Returns the report of :func:`ingest_report`.  ``stop_after`` stops the run after that
-    many tables, as an interrupted run would.
+    many table kinds, as an interrupted run would.
     """
     report = ingest_report(raw)
+    present = [(r.table_name, r.batch) for r in report.where("status = 'written'").select("table_name", "batch").collect()]
     for i, table in enumerate(TABLES):
         if stop_after is not None and i >= stop_after:
             raise IngestStopped(f"stopped after {i} tables")
-        parsed = landing_table(raw, table)
-        write_zstd_parquet(parsed.drop("source_file", "line_no").select("batch", *parsed.columns[3:]),
-                           f"{out_dir.rstrip('/')}/{table}.parquet", partition_by=["batch"])
-        _empty_header_only(spark, report, out_dir, table)
-        log.info("ingested %s into %s", table, out_dir)
+        batches = [b for t, b in present if t == table]
+        schema = _stored_schema(table)
+        parsed = landing_table(raw, table).select(*schema.names)
+        if len(batches) > 1:
+            staged = work_dir(spark, "landing-staged")
+            write_zstd_parquet(parsed, staged, partition_by=["batch"])
+            parsed = spark.read.schema(schema).parquet(staged)
+
+        def write(batch: str) -> None:
+            write_zstd_parquet(parsed.where(F.col("batch") == batch).select(*schema.names), f"{out_dir.rstrip('/')}/{batch}/{table}.parquet")
+
+        with ThreadPoolExecutor(WRITERS) as pool:
+            list(pool.map(write, batches))
+        log.info("ingested %s of %d batches into %s", table, len(batches), out_dir)
     return report
 
 
 def read_ingested_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """One ingested table, all batches, with its ``batch`` column."""
-    return read_batches(spark, f"{out_dir.rstrip('/')}/{table}.parquet")
-
-
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """A table partitioned by ``batch``, whose names stay text even if they look like numbers."""
-    found = spark.read.parquet(path).schema
-    return spark.read.schema(T.StructType([
-        T.StructField(f.name, T.StringType() if f.name == "batch" else f.dataType) for f in found])).parquet(path)
+    """One ingested table, all batches, with its ``batch`` column; empty if no batch had its file."""
+    schema = _stored_schema(table)
+    folders = find_folders(spark, out_dir, f"{table}.parquet")
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

@@ -69,3 +69,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
         return []
     names = [st.getPath().getName() for st in fs.listStatus(path)]
     return [n for n in names if not n.startswith((".", "_"))]
+
+
+def find_folders(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Every folder called ``name`` anywhere below ``root`` that holds a file, in order."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found, files = set(), fs.listFiles(path, True)
+    while files.hasNext():
+        folder = files.next().getPath().getParent()
+        if folder.getName() == name:
+            found.add(folder.toString())
+    return sorted(found)

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["churn_labels", "members", "payments", "user_logs", "raw_csv_lines"]
+TABLES = ["churn_labels", "members", "payments", "user_logs", "raw_csv_lines", "prediction_dates"]
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
