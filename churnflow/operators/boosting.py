@@ -39,15 +39,22 @@ class Trees:
     base: float
 
     def probability(self, x: np.ndarray) -> np.ndarray:
-        total, rows = np.full(len(x), self.base), np.arange(len(x))
-        for root in self.roots:
+        return self.probabilities(x, [len(self.roots)])[:, 0]
+
+    def probabilities(self, x: np.ndarray, counts: list[int]) -> np.ndarray:
+        """A column for each of ``counts``: the probability by so many of the first trees.  Trees
+        are grown one after the other, so these are what a fit of that many would give."""
+        total, rows, after = np.full(len(x), self.base), np.arange(len(x)), {0: np.full(len(x), self.base)}
+        for n, root in enumerate(self.roots, 1):
             node = np.full(len(x), root)
             while (inner := self.feature[node] >= 0).any():
                 at, own = rows[inner], node[inner]
                 low = x[at, self.feature[own]] <= self.threshold[own]
                 node[at] = np.where(low, self.left[own], self.right[own])
             total += self.value[node]
-        return 1 / (1 + np.exp(-total))
+            if n in counts:
+                after[n] = total.copy()
+        return 1 / (1 + np.exp(-np.stack([after[n] for n in counts], axis=1)))
 
     def expected(self) -> np.ndarray:
         """For each node the mean value of the training rows that passed it."""
@@ -102,7 +109,8 @@ def fit_trees(x: np.ndarray, y: np.ndarray, n_trees: int, rate: float, num_leave
     """Trees for log loss, each split chosen by its second-order gain; no randomness."""
     n, width = x.shape
     bins, cuts = _binned(x, max_bins)
-    slots = (bins + np.arange(width) * BINS).astype(np.int32)
+    size = max((len(c) for c in cuts), default=0) + 1
+    slots = (bins + np.arange(width) * size).astype(np.int32)
     share = np.clip(y.mean(), 1e-6, 1 - 1e-6)
     base = float(np.log(share / (1 - share)))
     raw = np.full(n, base)
@@ -116,8 +124,8 @@ def fit_trees(x: np.ndarray, y: np.ndarray, n_trees: int, rate: float, num_leave
 
     def histogram(rows: np.ndarray) -> np.ndarray:
         flat = slots[rows].ravel()
-        return np.stack([np.bincount(flat, np.repeat(v[rows], width), width * BINS) for v in (g, h)]
-                        + [np.bincount(flat, minlength=width * BINS)]).reshape(3, width, BINS)
+        return np.stack([np.bincount(flat, np.repeat(v[rows], width), width * size) for v in (g, h)]
+                        + [np.bincount(flat, minlength=width * size)]).reshape(3, width, size)
 
     def best_split(hist: np.ndarray) -> tuple[float, int, int]:
         low = np.cumsum(hist, axis=2)
@@ -129,7 +137,7 @@ def fit_trees(x: np.ndarray, y: np.ndarray, n_trees: int, rate: float, num_leave
         with np.errstate(divide="ignore", invalid="ignore"):
             gain = np.where(allowed, low[0] ** 2 / low[1] + high[0] ** 2 / high[1] - total[0] ** 2 / total[1], 0.0)
         k = int(gain.argmax())
-        return float(gain.flat[k]), k // BINS, k % BINS
+        return float(gain.flat[k]), k // size, k % size
 
     for _ in range(n_trees):
         p = 1 / (1 + np.exp(-raw))
@@ -166,16 +174,17 @@ def fit_trees(x: np.ndarray, y: np.ndarray, n_trees: int, rate: float, num_leave
     return Trees(np.array(roots, np.int32), **{k: np.array(v, kinds[k]) for k, v in nodes.items()}, gains=gains, base=base)
 
 
-def fit_side_by_side(rows: DataFrame, n_fits: int, **settings) -> dict[int, str]:
-    """One model per value of ``fit``, from rows of ``fit, x, y``: each value's rows go to one
-    task, so the caller bounds their number.  Returns the models as text."""
+def fit_side_by_side(rows: DataFrame, settings: list[dict]) -> dict[int, str]:
+    """One model for each of ``settings``, from rows of ``fit, x, y`` whose ``fit`` is its place: they
+    go to one task, so the caller bounds their number.  Returns the models as text."""
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         # Sums of floating-point numbers depend on the order of the rows.
         x, y = np.stack(group["x"].to_numpy()), group["y"].to_numpy(np.float64)
         order = np.lexsort([y, *x.T])
-        return pd.DataFrame({"fit": [int(group["fit"].iloc[0])], "model": [fit_trees(x[order], y[order], **settings).dump()]})
+        own = int(group["fit"].iloc[0])
+        return pd.DataFrame({"fit": [own], "model": [fit_trees(x[order], y[order], **settings[own]).dump()]})
 
-    fitted = rows.repartitionByRange(n_fits, "fit").groupBy("fit").applyInPandas(fit, "fit int, model string")
+    fitted = rows.repartitionByRange(len(settings), "fit").groupBy("fit").applyInPandas(fit, "fit int, model string")
     return {r.fit: r.model for r in fitted.collect()}
 
 
@@ -204,6 +213,18 @@ class BoostedTrees(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return df.withColumn("churn_probability", probability(
             F.array(*[F.col(c).cast("double") for c in self.getOrDefault(self.inputCols)])))
 
+    def after_trees(self, df: DataFrame, counts: list[int]) -> DataFrame:
+        """Adds ``probabilities``, one for each of ``counts``: the row's probability by the first trees."""
+        text, cache = self.getOrDefault(self.trees), {}
+
+        @F.pandas_udf("array<double>")
+        def probabilities(x: pd.Series) -> pd.Series:
+            trees = cache.get("trees") or cache.setdefault("trees", Trees.parse(text))
+            return pd.Series(list(trees.probabilities(np.stack(x.to_numpy()), counts)) if len(x) else [], dtype="object")
+
+        return df.withColumn("probabilities", probabilities(
+            F.array(*[F.col(c).cast("double") for c in self.getOrDefault(self.inputCols)])))
+
     def explain(self, df: DataFrame) -> DataFrame:
         """Adds ``base`` and ``contributions``, one number for each of ``inputCols``; together they
         are the log-odds of the row's probability."""

@@ -129,11 +129,22 @@ def hash_sample(rows: DataFrame, order: Column, total: int, size: int) -> DataFr
 
 def fit_churn_models(trains: list[DataFrame], settings: BoostingSettings = BoostingSettings(),
                      label: str = config.LABEL) -> list[PipelineModel]:
-    """Fit the whole pipeline on each of the given sets of labelled rows.
+    """Fit the whole pipeline on each of the given sets of labelled rows."""
+    return [models[0] for models in fit_variants(trains, [settings], label)]
 
-    The feature steps are fitted by Spark over all rows of a set; the trees of all sets are
-    then grown at the same time, each in a task of one job.
+
+def fit_variants(trains: list[DataFrame], variants: list[BoostingSettings],
+                 label: str = config.LABEL) -> list[list[PipelineModel]]:
+    """For each set of labelled rows one model per learner setting, in the order of ``variants``.
+
+    The feature steps are fitted by Spark over all rows of a set, once for all its models; the
+    trees of all models are then grown at the same time, each in a task of one job.  The
+    variants of a set learn from the same rows, so they share ``random_state`` and ``max_rows``.
     """
+    common = variants[0]
+    if any((v.random_state, v.max_rows) != (common.random_state, common.max_rows) for v in variants):
+        raise ValueError("variants must share random_state and max_rows")
+
     def prepare(i: int) -> tuple[PipelineModel, list[str], DataFrame]:
         train = trains[i]
         if not train.where(~F.col(label).isin(0, 1) | F.col(label).isNull()).isEmpty():
@@ -142,17 +153,19 @@ def fit_churn_models(trains: list[DataFrame], settings: BoostingSettings = Boost
         prefix = Pipeline(stages=_prefix_stages(cols)).fit(with_label(train))
         inputs = [c + "__code" for c in cols.categorical] + [c + "__in" for c in cols.numeric]
         rows = prefix.transform(with_label(train)).select(
-            F.lit(i).alias("fit"), F.array(*[F.col(c).cast("double") for c in inputs]).alias("x"), F.col(LABEL_COL).alias("y"))
-        return prefix, inputs, hash_sample(rows, F.xxhash64(F.lit(settings.random_state), "x", "y"), train.count(), settings.max_rows)
+            F.array(*[F.col(c).cast("double") for c in inputs]).alias("x"), F.col(LABEL_COL).alias("y"))
+        sample = hash_sample(rows, F.xxhash64(F.lit(common.random_state), "x", "y"), train.count(), common.max_rows)
+        # Fits are numbered by variant first, so that costly variants can be started first.
+        fits = F.array(*[F.lit(v * len(trains) + i) for v in range(len(variants))])
+        return prefix, inputs, sample.select(F.explode(fits).alias("fit"), "x", "y")
 
     with ThreadPoolExecutor(max_workers=len(trains)) as pool:
         parts = list(pool.map(prepare, range(len(trains))))
-    models = fit_side_by_side(
-        reduce(DataFrame.unionByName, [rows for _, _, rows in parts]), len(parts), n_trees=settings.n_estimators,
-        rate=settings.learning_rate, num_leaves=settings.num_leaves, min_rows=settings.min_rows_per_leaf,
-        max_bins=settings.max_bins)
-    return [PipelineModel(stages=[*prefix.stages, BoostedTrees(inputCols=inputs, trees=models[i])])
-            for i, (prefix, inputs, _) in enumerate(parts)]
+    models = fit_side_by_side(reduce(DataFrame.unionByName, [rows for _, _, rows in parts]), [
+        {"n_trees": v.n_estimators, "rate": v.learning_rate, "num_leaves": v.num_leaves, "min_rows": v.min_rows_per_leaf,
+         "max_bins": v.max_bins} for v in variants for _ in trains])
+    return [[PipelineModel(stages=[*prefix.stages, BoostedTrees(inputCols=inputs, trees=models[v * len(trains) + i])])
+             for v in range(len(variants))] for i, (prefix, inputs, _) in enumerate(parts)]
 
 
 def fit_churn_model(train: DataFrame, settings: BoostingSettings = BoostingSettings(),
@@ -172,6 +185,15 @@ def score(model: PipelineModel, df: DataFrame, keep: list[str] | None = None,
                          F.when(p > threshold, 1).otherwise(0).cast("long").alias("prediction"))
 
 
+def score_by_size(model: PipelineModel, df: DataFrame, keep: list[str], tree_counts: list[int]) -> DataFrame:
+    """``keep`` columns of ``df``, ``n_estimators`` and ``score``: each row's churn probability by the
+    first trees of the model, one row for each of ``tree_counts``."""
+    scored = model.stages[-1].after_trees(PipelineModel(stages=model.stages[:-1]).transform(df), tree_counts)
+    return scored.select(*keep, F.explode(F.arrays_zip(
+        F.array(*[F.lit(n).cast("long") for n in tree_counts]).alias("n_estimators"), F.col("probabilities").alias("score"))).alias("_by")
+    ).select(*keep, "_by.*")
+
+
 def _feature_names(learner: BoostedTrees) -> list[str]:
     return [c.removesuffix("__code").removesuffix("__in") for c in learner.getOrDefault(learner.inputCols)]
 
