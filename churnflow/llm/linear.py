@@ -67,6 +67,12 @@ class LinearModel:
     def raw(self, features: np.ndarray) -> float:
         return float(self.weights[features].sum()) + self.bias
 
+    def raw_all(self, values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The raw scores of many rows, whose features follow each other in ``values``."""
+        sums = np.append(0.0, np.cumsum(self.weights[values], dtype=np.float64))
+        ends = np.cumsum(lengths)
+        return sums[ends] - sums[ends - lengths] + self.bias
+
 
 def _telling(rows: list[np.ndarray], labels: np.ndarray, min_z: float) -> np.ndarray:
     """The features whose share of rows differs between the classes by ``min_z`` standard errors."""
@@ -81,21 +87,27 @@ def _telling(rows: list[np.ndarray], labels: np.ndarray, min_z: float) -> np.nda
     return np.flatnonzero((np.abs(z) >= min_z) & (all_rows >= 4))
 
 
-def keep_telling(rows: DataFrame, features: str, others: list[str], min_z: float = 4.5) -> DataFrame:
-    """``rows`` with only those features, in the column ``features`` and in ``others``, whose
-    share of rows differs between labels ``y`` 1 and 0 by ``min_z`` standard errors.
-
-    Spark counts the features, so that only what a model can use reaches the driver.
-    """
+def telling_features(rows: DataFrame, features: str, min_z: float) -> np.ndarray | None:
+    """Which features' share of rows differs between labels ``y`` 1 and 0 by ``min_z`` standard errors,
+    counted by Spark; None if a label is missing."""
     known = rows.where("y in (0, 1)")
     n1, n0 = known.agg(F.count_if(F.col("y") == 1), F.count_if(F.col("y") == 0)).first()
     if not n1 or not n0:
-        return rows
+        return None
     counts = known.select("y", F.explode(features).alias("f")).groupBy("f").agg(F.count("*").alias("n"), F.sum("y").alias("p"))
     share = F.least(F.col("n") / (n1 + n0), F.lit(1 - 1e-12))
     z = (F.col("p") / n1 - (F.col("n") - F.col("p")) / n0) / F.sqrt(share * (1 - share) * (1 / n1 + 1 / n0))
     used = np.zeros(DIMENSIONS, bool)
     used[[r.f for r in counts.where(F.abs(z) >= min_z).select("f").collect()]] = True
+    return used
+
+
+def keep_telling(rows: DataFrame, features: str, others: list[str], min_z: float = 4.5) -> DataFrame:
+    """``rows`` with only the telling features in the column ``features`` and in ``others``, so that
+    only what a model can use reaches the driver."""
+    used = telling_features(rows, features, min_z)
+    if used is None:
+        return rows
 
     @F.pandas_udf("array<int>")
     def only(x: pd.Series) -> pd.Series:
@@ -106,11 +118,12 @@ def keep_telling(rows: DataFrame, features: str, others: list[str], min_z: float
 
 def fit_logistic(rows: list[np.ndarray], labels: np.ndarray, swaps: list[tuple[np.ndarray, np.ndarray]] = (),
                  swap_penalty: float = 1.0, ridge: float = 1e-3, min_z: float = 4.5, steps: int = 300,
-                 rate: float = 0.05) -> LinearModel:
+                 rate: float = 0.05, start: LinearModel | None = None) -> LinearModel:
     """Weights of present features, fitted by Adam on all rows; both classes weigh the same.
 
     Only features that tell the classes apart get a weight.  ``swaps`` has for each changed
     text the features it gained and lost; the squared change of the score is penalised.
+    With ``start``, its weights are what the rows correct: the ridge pulls towards them.
     Without rows of both classes the model is a constant.
     """
     labels = np.asarray(labels, np.float64)
@@ -131,10 +144,11 @@ def fit_logistic(rows: list[np.ndarray], labels: np.ndarray, swaps: list[tuple[n
     (gained, by_gain), (lost, by_loss) = matrix([a for a, _ in swaps]), matrix([b for _, b in swaps])
     change_at, change_of = np.concatenate([gained, lost]), np.concatenate([by_gain, by_loss])
     sign = np.repeat([1.0, -1.0], [len(gained), len(lost)])
+    known = np.array([start.raw(r) for r in rows]) if start else 0.0
     w, n = np.zeros(len(used) + 1), len(used)
     m, v = np.zeros(n + 1), np.zeros(n + 1)
     for step in range(1, steps + 1):
-        error = (sigmoid(np.bincount(of_row, w[at], len(rows)) + w[-1]) - labels) * importance
+        error = (sigmoid(np.bincount(of_row, w[at], len(rows)) + w[-1] + known) - labels) * importance
         slope = np.append(np.bincount(at, error[of_row], n) + ridge * w[:-1], error.sum())
         if len(change_at):
             change = np.bincount(change_of, w[change_at] * sign, len(swaps)) * 2 * swap_penalty / len(swaps)
@@ -143,7 +157,7 @@ def fit_logistic(rows: list[np.ndarray], labels: np.ndarray, swaps: list[tuple[n
         w -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
     weights = np.zeros(DIMENSIONS, np.float32)
     weights[used] = w[:-1]
-    return LinearModel(weights, float(w[-1]))
+    return LinearModel(weights + start.weights, float(w[-1]) + start.bias) if start else LinearModel(weights, float(w[-1]))
 
 
 def calibrated(raw: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
