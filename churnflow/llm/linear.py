@@ -87,9 +87,9 @@ def _telling(rows: list[np.ndarray], labels: np.ndarray, min_z: float) -> np.nda
     return np.flatnonzero((np.abs(z) >= min_z) & (all_rows >= 4))
 
 
-def telling_features(rows: DataFrame, features: str, min_z: float) -> np.ndarray | None:
+def telling_features(rows: DataFrame, features: str, min_z: float, most: int = DIMENSIONS) -> np.ndarray | None:
     """Which features' share of rows differs between labels ``y`` 1 and 0 by ``min_z`` standard errors,
-    counted by Spark; None if a label is missing."""
+    counted by Spark: the ``most`` that differ most.  None if a label is missing."""
     known = rows.where("y in (0, 1)")
     n1, n0 = known.agg(F.count_if(F.col("y") == 1), F.count_if(F.col("y") == 0)).first()
     if not n1 or not n0:
@@ -98,7 +98,10 @@ def telling_features(rows: DataFrame, features: str, min_z: float) -> np.ndarray
     share = F.least(F.col("n") / (n1 + n0), F.lit(1 - 1e-12))
     z = (F.col("p") / n1 - (F.col("n") - F.col("p")) / n0) / F.sqrt(share * (1 - share) * (1 / n1 + 1 / n0))
     used = np.zeros(DIMENSIONS, bool)
-    used[[r.f for r in counts.where(F.abs(z) >= min_z).select("f").collect()]] = True
+    telling = counts.select("f", F.abs(z).alias("z")).where(F.col("z") >= min_z)
+    if most < DIMENSIONS:
+        telling = telling.orderBy(F.desc("z"), "f").limit(most)
+    used[[r.f for r in telling.select("f").collect()]] = True
     return used
 
 

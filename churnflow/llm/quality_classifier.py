@@ -160,17 +160,18 @@ def co_train(table: DataFrame, sample: DataFrame, rounds: int = 3, share: float
         taught = [learned_from_counts(own, [r for r, t in zip(rows, tests) if not t], y[~tests]) for own, rows in zip(counts, columns)]
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 4000, **settings) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 4000, max_words: int = 4096, **settings) -> DataFrame:
     """``doc_id, held_out, score, kept`` for every row of ``docs``: the chance that a document
     is good, and whether it is at least a half.
 
     Up to ``max_rows`` labelled documents are learned from, taken in hash order, and none of the
-    fifth held out by the checksum of the id.  Null texts and metadata count as empty.  Repeated
+    fifth held out by the checksum of the id.  The text view weighs the ``max_words`` features
+    that differ most between good and poor ones.  Null texts and metadata count as empty.  Repeated
     rows get equal scores; an empty table gives no rows.
     """
     sample = labelled_sample(docs, labels, "quality", max_rows)
     # Exchanged labels may raise a feature's weight, so the bar is lower than in a single fit.
-    used = telling_features(materialise(sample.select("y", "text").mapInArrow(_word_features, "y int, words array<int>"), "quality-words"), "words", 3.0)
+    used = telling_features(materialise(sample.select("y", "text").mapInArrow(_word_features, "y int, words array<int>"), "quality-words"), "words", 3.0, max_words)
     table = materialise(both_views(docs, labels, np.zeros(DIMENSIONS, bool) if used is None else used), "quality-views")
     views = co_train(table, sample.select("_id", "y").distinct(), **settings)
 
