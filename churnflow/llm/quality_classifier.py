@@ -1,11 +1,11 @@
 """Quality scores by co-training.
 
 One classifier sees a page's words, the other what is known about the page: source, language,
-length and layout.  In each round each of them scores all unlabelled documents and labels those
-it is surest of for the other to learn from; at last their calibrated log odds are added.
+length and layout.  In each round each of them scores all documents and labels those it is surest
+of for the other to learn from; at last their calibrated log odds are added.
 
 The words are hashed once, and only features that tell good from poor pages are kept.  Spark
-scores the unlabelled documents and counts the features of the sure ones, so what reaches the
+scores the documents and counts the features of the sure ones, so what reaches the
 driver is bounded by the number of features, however many documents there are.
 """
 
@@ -50,17 +50,15 @@ def _word_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                          ["y", "words"])
 
 
-def both_views(docs: DataFrame, labels: DataFrame, used: np.ndarray) -> DataFrame:
-    """``doc_id, words, facts, labelled`` for every row of ``docs``, with the ``used`` words only."""
+def both_views(docs: DataFrame, used: np.ndarray) -> DataFrame:
+    """``doc_id, words, facts`` for every row of ``docs``, with the ``used`` words only."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = pa.array([f[used[f]] for f in text_features(batch.column("text"))], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), words, batch.column("facts")], ["doc_id", "words", "facts"])
 
-    rows = page_metadata(docs.select("doc_id", "text", "source", "lang")).select("doc_id", "text", "facts").mapInArrow(
+    return page_metadata(docs.select("doc_id", "text", "source", "lang")).select("doc_id", "text", "facts").mapInArrow(
         run, "doc_id long, words array<int>, facts array<int>")
-    known = labels.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(True).alias("labelled")).distinct()
-    return rows.join(known, "doc_id", "left")
 
 
 def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -136,10 +134,11 @@ def learned_from_counts(counts: np.ndarray, rows: list[np.ndarray], labels: np.n
 
 def co_train(table: DataFrame, sample: DataFrame, rounds: int = 3, share: float = 0.1) -> list[View]:
     """The text view and the metadata view, trained on the labelled ``sample`` (``_id, y``) and on all
-    unlabelled documents of ``table`` outside the held-out fifth.
+    documents of ``table`` outside the held-out fifth.
 
-    In each round each view passes on the ``share`` of the unlabelled documents it is surest of,
-    in the proportions of the labelled classes.  A quarter of the labelled rows is used for
+    In each round each view passes on the ``share`` of those documents it is surest of, in the
+    proportions of the labelled classes.  Documents with a label are scored like the others, so
+    features need no join with the labels and those beyond the sample take part too.  A quarter of the labelled rows is used for
     calibration alone.
     """
     known = (table.join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select("doc_id", "y", *VIEWS)
@@ -147,7 +146,7 @@ def co_train(table: DataFrame, sample: DataFrame, rounds: int = 3, share: float
     y = known["y"].to_numpy()
     columns = [[x.values.to_numpy() for x in known[c]] for c in VIEWS]
     tests = np.arange(len(y)) % 4 == 0
-    pool = table.where(F.col("labelled").isNull() & ~held_out(F.col("doc_id")))
+    pool = table.where(~held_out(F.col("doc_id")))
     taught: list[LinearModel | None] = [None, None]
     for turn in range(rounds + 1):
         views = []
@@ -172,7 +171,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 4000, max_
     sample = labelled_sample(docs, labels, "quality", max_rows)
     # Exchanged labels may raise a feature's weight, so the bar is lower than in a single fit.
     used = telling_features(materialise(sample.select("y", "text").mapInArrow(_word_features, "y int, words array<int>"), "quality-words"), "words", 3.0, max_words)
-    table = materialise(both_views(docs, labels, np.zeros(DIMENSIONS, bool) if used is None else used), "quality-views")
+    table = materialise(both_views(docs, np.zeros(DIMENSIONS, bool) if used is None else used), "quality-views")
     views = co_train(table, sample.select("_id", "y").distinct(), **settings)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
