@@ -25,12 +25,15 @@ def link_buckets(members: DataFrame, sketches: DataFrame, likely: Callable[[str,
     with all of the bucket's items outside their own component, each pair in the first bucket
     that both are in.  So two linked items always end in one component, while few pairs of a
     large group are ever formed.
+
+    What is found per bucket or item is written before it is joined back, so that Spark can
+    split the join on a bucket that holds very many items.
     """
     columns = sketches.columns
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    sizes = materialise(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), f"{name}-sizes")
     # Sketches are looked up for shared buckets only; most buckets hold a single item.
     crowded = materialise(members.join(sizes, "bucket").join(sketches, "item"), f"{name}-buckets")
-    met = crowded.groupBy("item").agg(F.sum("n").alias("met"))
+    met = materialise(crowded.groupBy("item").agg(F.sum("n").alias("met")), f"{name}-met")
     placed = materialise(crowded.join(met, "item").withColumn("own", F.col("item")), f"{name}-members")
     # A bucket of two is settled by its first comparison.
     larger = crowded.where("n > 2").join(met, "item")
@@ -45,7 +48,8 @@ def link_buckets(members: DataFrame, sketches: DataFrame, likely: Callable[[str,
     for turn in range(turns):
         # Copies keep most of what they share with their original, so that one meets most others.
         order = F.struct("met", "item") if turn == 0 else F.struct(F.xxhash64(F.lit(turn), "bucket", "item"), "item")
-        pivots = placed.groupBy("bucket").agg(F.max_by(F.struct(*columns, "own"), order).alias("p")).select("bucket", "p.*")
+        pivots = materialise(placed.groupBy("bucket").agg(F.max_by(F.struct(*columns, "own"), order).alias("p"))
+                             .select("bucket", "p.*"), f"{name}-pivots")
         facing = side(placed, "a_").join(side(pivots, "b_"), "bucket").where("a_own <> b_own")
         found = materialise(confirm(materialise(pairs(facing.where(likely("a_", "b_"))), f"{name}-pairs")), f"{name}-links")
         if turn and found.isEmpty():
@@ -57,6 +61,7 @@ def link_buckets(members: DataFrame, sketches: DataFrame, likely: Callable[[str,
                              .drop("component"), f"{name}-members")
     mains = placed.groupBy("bucket").agg(F.max_by("own", F.struct("met", "item")).alias("main"), F.min("own").alias("low"),
                                          F.max("own").alias("high")).where("low < high").select("bucket", "main")
+    mains = materialise(mains, f"{name}-mains")
     split = materialise(placed.join(mains, "bucket"), f"{name}-split")
     split = split.join(split.groupBy("item").agg(F.collect_set("bucket").alias("buckets")), "item")
     # Of two items in different components, one at least is apart from the pivot.

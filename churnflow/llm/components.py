@@ -23,9 +23,10 @@ def connected_components(edges: DataFrame, name: str = "components") -> DataFram
     Alternates two steps until nothing changes: every node links its larger neighbours to
     the smallest node it knows, then its smaller ones.  Trees flatten to stars in a number
     of steps that grows with the logarithm of the longest path.  Minima are combined before
-    the shuffle and joined back, so a node with very many neighbours is a skewed join, which
-    Spark splits, and never one group in one task.  Self-links and nulls are ignored; no
-    edges give no rows.
+    the shuffle and written before they are joined back: Spark then broadcasts them while they
+    are small, and beyond that splits the join on a node with very many neighbours.  It can do
+    neither when the join reads the shuffle of the aggregate itself.  Self-links and nulls are
+    ignored; no edges give no rows.
     """
     first, second = edges.columns[:2]
     pairs = edges.select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b"))
@@ -33,10 +34,10 @@ def connected_components(edges: DataFrame, name: str = "components") -> DataFram
     before, state = None, _state(now)
     while state != before:
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = _lowest_neighbour(both).select("a", F.least("a", "low").alias("low"))
-        large = (both.join(low, "a").where("b > a")
-                 .select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b").distinct())
-        low = _lowest_neighbour(large)
+        low = materialise(_lowest_neighbour(both).select("a", F.least("a", "low").alias("low")), f"{name}-lowest")
+        large = materialise(both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                            .where("a <> b").distinct(), f"{name}-larger")
+        low = materialise(_lowest_neighbour(large), f"{name}-lowest")
         small = (large.join(low, "a")
                  .select(F.explode(F.array(F.struct("a", F.col("low").alias("b")),
                                            F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))

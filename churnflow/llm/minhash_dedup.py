@@ -145,7 +145,7 @@ def near_duplicates(docs: DataFrame, min_percent: int = 80, shingle_words: int =
     members = classes.select("item", F.explode("bands").alias("bucket"))
     groups = link_buckets(members, classes.select("item", *_SKETCH), _likely(min_percent), confirm, "near-duplicates")
     named = classes.select("item", "first_id").join(groups.withColumnRenamed("node", "item"), "item", "left")
-    firsts = named.where("component is not null").groupBy("component").agg(F.min("first_id").alias("lowest"))
+    firsts = materialise(named.where("component is not null").groupBy("component").agg(F.min("first_id").alias("lowest")), "first-ids")
     named = named.join(firsts, "component", "left").select("item", F.coalesce("lowest", "first_id").alias("component_id"))
     own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return (signed.select("doc_id", "n_shingles", "item").join(named, "item", "left")

@@ -72,8 +72,9 @@ def judge_pages(pages: DataFrame, rules: list[tuple[str, str, str]] | None = Non
     ruled = (nodes.select(F.xxhash64("url").alias("node"), matching_rule(*host_and_path(F.col("url")), rules)["verdict"].alias("v"))
              .where("v is not null"))
     groups = connected_components(links.select(F.xxhash64("url"), F.xxhash64("target")), "aliases")
-    decided = (groups.join(ruled, "node").groupBy("component")
-               .agg(F.min("v").alias("shared")).where("shared = 'block'"))
+    # Written first, so that Spark can split the join on a group with very many aliases.
+    decided = materialise(groups.join(ruled, "node").groupBy("component")
+                          .agg(F.min("v").alias("shared")).where("shared = 'block'"), "blocked-aliases")
     blocked = groups.join(decided, "component").select("node", "shared")
     host, path = host_and_path(F.col("url"))
     judged = (pages.select("page_id", F.xxhash64("url").alias("node"), host.alias("host"), path.alias("path"))
