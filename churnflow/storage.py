@@ -20,23 +20,28 @@ def input_fingerprint(spark: SparkSession, paths: list[str], *extra: object) ->
     Used to key stored results (the trained model of a table folder, for instance), so
     changed inputs never reuse results of old ones.  Only file metadata is read.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts: list[str] = []
     for p in sorted(paths):
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            parts.append(f"{p}:absent")
-            continue
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            st = files.next()
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        files = file_versions(spark, p)
+        parts.extend([f"{name}:{version}" for name, version in files] if files is not None else [f"{p}:absent"])
     parts.extend(repr(e) for e in extra)
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
 
 
+def file_versions(spark: SparkSession, p: str) -> list[tuple[str, str]] | None:
+    """Path and ``size:modification time`` of every file at or below ``p``; None when ``p``
+    does not exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    found, files = [], fs.listFiles(path, True)
+    while files.hasNext():
+        st = files.next()
+        found.append((st.getPath().toString(), f"{st.getLen()}:{st.getModificationTime()}"))
+    return found
+
+
 def path_exists(spark: SparkSession, p: str) -> bool:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(p)
