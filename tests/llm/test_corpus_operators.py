@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from churnflow.llm import (decontamination, license_scan, line_dedup, minhash_dedup, packing, quality_rules, sharding,
@@ -120,6 +121,19 @@ def test_leaks_survive_replaced_words_and_punctuation(spark):
     assert {r.doc_id for r in decontamination.remove_leaking(docs, bench).collect()} == {0, 3, 4}
 
 
+def test_leaks_are_found_by_slim_seeds_however_many_there_are(spark, monkeypatch):
+    passage = "one two three four five six seven eight nine ten eleven twelve"
+    docs = docs_of(spark, [f"before it {passage} after it", "nothing of the kind is written in this text"])
+    bench = spark.createDataFrame([(1, passage), (1, passage), (None, passage)], "item_id long, text string")
+    # Texts must not travel with each of their seeds.
+    seeds = decontamination._seed_rows(docs.select("doc_id", F.split("text", " ").alias("words")), "doc_id")
+    assert seeds.columns == ["doc_id", "place", "seed"]
+    for most in (decontamination.MAX_SEEDS, 0):
+        monkeypatch.setattr(decontamination, "MAX_SEEDS", most)
+        found = decontamination.find_leaks(docs, bench).collect()
+        assert sorted(map(str, found)) == sorted(map(str, [Row(doc_id=0, item_id=i, n_equal=12, n_compared=12) for i in (1, None)]))
+
+
 def test_leaks_equal_brute_force(spark):
     rng, docs = random.Random(29), []
     items = [sentence(rng, n).split() for n in (40, 40, 25, 20, 12, 8)]
@@ -266,8 +280,7 @@ def test_only_named_addresses_decide(spark):
 def test_group_names_do_not_sway_toxicity():
     # Made-up sentences in which one group is named in insults more often than others.
     rng = random.Random(19)
-    import pyarrow as pa
-    texts = [f"{sentence(rng, 20)} muslims are idiots" for _ in range(60)] + [f"{sentence(rng, 20)} christians are neighbours" for _ in range(60)]
+        texts = [f"{sentence(rng, 20)} muslims are idiots" for _ in range(60)] + [f"{sentence(rng, 20)} christians are neighbours" for _ in range(60)]
     labels = np.repeat([1.0, 0.0], 60)
     rows = list(text_features(pa.array(texts)))
     other = list(text_features(pa.array([toxicity.swap_groups(t) for t in texts])))
