@@ -53,6 +53,8 @@ GROUPS = [
     ["africanos", "asiáticos", "europeos", "americanos", "mexicanos", "árabes"],
     ["discapacitados", "sordos", "ciegos", "ancianos"],
 ]
+# Labelled texts whose features a task holds at the same time.
+ROWS_AT_A_TIME = 100
 _OTHERS = {name: [o for o in group if o != name] for group in GROUPS for name in group}
 _NAMES = re.compile(r"\b(" + "|".join(_OTHERS) + r")\b", re.IGNORECASE)
 
@@ -79,7 +81,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
 
 def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kinds = pa.list_(pa.int32())
-    for batch in batches:
+    # The features of a text take several times its memory, so few texts are held at a time.
+    for batch in (whole.slice(low, ROWS_AT_A_TIME) for whole in batches for low in range(0, len(whole), ROWS_AT_A_TIME)):
         texts = batch.column("text")
         features = list(text_features(texts))
         gained, lost = [], []

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -121,6 +122,14 @@ def test_leaks_survive_replaced_words_and_punctuation(spark):
     assert {r.doc_id for r in decontamination.remove_leaking(docs, bench).collect()} == {0, 3, 4}
 
 
+def test_features_of_few_texts_are_held_at_a_time():
+    texts = [f"women wrote text number {i}" for i in range(1000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1000)), pa.array([0] * 1000, pa.int32()), pa.array(texts)], ["_id", "y", "text"])
+    parts = list(toxicity._training_rows(iter([batch])))
+    assert [i for part in parts for i in part["id"].to_pylist()] == list(range(1000))
+    assert max(map(len, parts)) <= 100 and all(len(x) for part in parts for x in part["gained"])
+
+
 def test_leaks_are_found_by_slim_seeds_however_many_there_are(spark, monkeypatch):
     passage = "one two three four five six seven eight nine ten eleven twelve"
     docs = docs_of(spark, [f"before it {passage} after it", "nothing of the kind is written in this text"])
@@ -280,7 +289,8 @@ def test_only_named_addresses_decide(spark):
 def test_group_names_do_not_sway_toxicity():
     # Made-up sentences in which one group is named in insults more often than others.
     rng = random.Random(19)
-        texts = [f"{sentence(rng, 20)} muslims are idiots" for _ in range(60)] + [f"{sentence(rng, 20)} christians are neighbours" for _ in range(60)]
+    import pyarrow as pa
+    texts = [f"{sentence(rng, 20)} muslims are idiots" for _ in range(60)] + [f"{sentence(rng, 20)} christians are neighbours" for _ in range(60)]
     labels = np.repeat([1.0, 0.0], 60)
     rows = list(text_features(pa.array(texts)))
     other = list(text_features(pa.array([toxicity.swap_groups(t) for t in texts])))
