@@ -1,7 +1,9 @@
-"""The tree learner: leaves found by tables."""
+"""The tree learner: leaves found by tables, and the memory a fit needs."""
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -34,3 +36,13 @@ def test_leaves_are_those_that_a_walk_reaches(num_leaves):
     expected = trees.expected()
     moved = trees.contributions(rows, expected).sum(axis=1) + trees.base + expected[trees.roots].sum()
     assert moved == pytest.approx(raw)
+
+
+def test_a_fit_needs_little_more_memory_than_its_rows():
+    x, y = _rows(20_000, 30)
+    tracemalloc.start()
+    try:
+        fit_trees(x, y, 2, 0.1, 31, 20)
+        assert tracemalloc.get_traced_memory()[1] < x.nbytes
+    finally:
+        tracemalloc.stop()
