@@ -6,8 +6,9 @@ import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from churnflow.operators.boosting import LeafFinder, Trees, fit_trees
+from churnflow.operators.boosting import LeafFinder, Trees, fit_trees, one_task_each
 
 
 def _rows(n: int, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,3 +47,10 @@ def test_a_fit_needs_little_more_memory_than_its_rows():
         assert tracemalloc.get_traced_memory()[1] < x.nbytes
     finally:
         tracemalloc.stop()
+
+
+@pytest.mark.parametrize("n", [6, 15])
+def test_no_task_has_two_fits(spark, n):
+    rows = spark.range(20_000).select((F.col("id") % n).cast("int").alias("fit"), "id")
+    tasks = one_task_each(rows, n).select("fit", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(tasks) == len({r.fit for r in tasks}) == len({r.task for r in tasks}) == n
