@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnflow.llm.common import materialise
+from churnflow.llm.common import discard, materialise
 from churnflow.llm.components import connected_components
 
 
@@ -51,18 +51,22 @@ def link_buckets(members: DataFrame, sketches: DataFrame, likely: Callable[[str,
         pivots = materialise(placed.groupBy("bucket").agg(F.max_by(F.struct(*columns, "own"), order).alias("p"))
                              .select("bucket", "p.*"), f"{name}-pivots")
         facing = side(placed, "a_").join(side(pivots, "b_"), "bucket").where("a_own <> b_own")
-        found = materialise(confirm(materialise(pairs(facing.where(likely("a_", "b_"))), f"{name}-pairs")), f"{name}-links")
+        close = materialise(pairs(facing.where(likely("a_", "b_"))), f"{name}-pairs")
+        found = materialise(confirm(close), f"{name}-links")
+        discard(pivots, close)
         if turn and found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
         groups = connected_components(links, name)
         own = groups.select(F.col("node").alias("item"), "component")
-        placed = materialise(larger.join(own, "item", "left").withColumn("own", F.coalesce("component", "item"))
-                             .drop("component"), f"{name}-members")
+        last, placed = placed, materialise(larger.join(own, "item", "left").withColumn("own", F.coalesce("component", "item"))
+                                           .drop("component"), f"{name}-members")
+        discard(last)
     mains = placed.groupBy("bucket").agg(F.max_by("own", F.struct("met", "item")).alias("main"), F.min("own").alias("low"),
                                          F.max("own").alias("high")).where("low < high").select("bucket", "main")
     mains = materialise(mains, f"{name}-mains")
     split = materialise(placed.join(mains, "bucket"), f"{name}-split")
+    discard(sizes, crowded, met, placed, mains)
     split = split.join(split.groupBy("item").agg(F.collect_set("bucket").alias("buckets")), "item")
     # Of two items in different components, one at least is apart from the pivot.
     rest = (side(split.where("own <> main"), "a_", "main", "buckets").join(side(split, "b_", "buckets"), "bucket")

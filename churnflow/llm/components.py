@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnflow.llm.common import materialise
+from churnflow.llm.common import discard, materialise, shuffles_freed
 
 
 def _lowest_neighbour(edges: DataFrame) -> DataFrame:
@@ -13,7 +13,8 @@ def _lowest_neighbour(edges: DataFrame) -> DataFrame:
 
 
 def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+    with shuffles_freed(edges.sparkSession):
+        return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
 
 def connected_components(edges: DataFrame, name: str = "components") -> DataFrame:
@@ -37,12 +38,13 @@ def connected_components(edges: DataFrame, name: str = "components") -> DataFram
         low = materialise(_lowest_neighbour(both).select("a", F.least("a", "low").alias("low")), f"{name}-lowest")
         large = materialise(both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
                             .where("a <> b").distinct(), f"{name}-larger")
-        low = materialise(_lowest_neighbour(large), f"{name}-lowest")
-        small = (large.join(low, "a")
+        lowest = materialise(_lowest_neighbour(large), f"{name}-lowest")
+        small = (large.join(lowest, "a")
                  .select(F.explode(F.array(F.struct("a", F.col("low").alias("b")),
                                            F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
                  .select("e.a", "e.b").where("a <> b").distinct())
-        now = materialise(small, name)
+        last, now = now, materialise(small, name)
+        discard(last, low, large, lowest)
         before, state = state, _state(now)
     roots = now.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("component"))
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnflow.llm.buckets import link_buckets
-from churnflow.llm.common import materialise, unused_name
+from churnflow.llm.common import discard, materialise, unused_name
 from churnflow.operators.broadcast import broadcast_if_small
 
 # Any character but white space.
@@ -91,6 +91,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> Data
               .where("low < high and indexed").select("bucket"))
     shared = materialise(shared, "shared-segments")
     members = materialise(keys.join(broadcast_if_small(shared), "bucket").select("bucket", "item").distinct(), "segment-members")
+    discard(keys, shared)
     needed = materialise(members.select("item").distinct(), "compared-lines")
     texts = materialise(lines.select("item", "line").join(broadcast_if_small(needed), "item", "left_semi")
                         .dropDuplicates(["item"]).withColumn("pairs", _pair_bits("line")), "line-texts")
@@ -108,6 +109,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> Data
     found = materialise(
         every.select("doc_id", "text_key", "line_no", "item").join(groups.withColumnRenamed("node", "item"), "item", "left")
         .select("doc_id", "text_key", "line_no", F.coalesce("component", "item").alias("class_id")), "line-classes")
+    discard(members, needed, texts)
     place = F.struct("doc_id", "text_key", "line_no")
     # Written first, so that Spark can split the join on a class that holds very many lines.
     repeated = materialise(found.groupBy("class_id").agg(F.min(place).alias("first"), F.count("*").alias("n"))

@@ -19,6 +19,7 @@ from churnflow.llm import (decontamination, license_scan, line_dedup, minhash_de
                            toxicity, url_filters)
 from churnflow.llm.components import connected_components
 from churnflow.llm.linear import fit_logistic, text_features
+from churnflow.session import shared_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score string"
 
@@ -39,6 +40,15 @@ def test_components_are_the_smallest_reachable_node(spark):
     assert connected_components(spark.createDataFrame([], "x long, y long")).count() == 0
 
 
+def test_steps_leave_no_used_tables_behind(spark):
+    name = f"chain-{random.random()}"
+    edges = spark.createDataFrame([(i, i + 1) for i in range(9)], "x long, y long")
+    groups = connected_components(edges, name)
+    written = [os.listdir(f"{shared_dir(spark).removeprefix('file:')}/churnflow/llm/{name}{step}") for step in ("", "-lowest", "-larger")]
+    assert [len(folders) for folders in written] == [1, 0, 0]
+    assert groups.count() == 10
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(3)
     texts = [None, "", " \n", "Two words", "two WORDS", "one"]
