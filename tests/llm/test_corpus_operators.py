@@ -15,8 +15,9 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from churnflow.llm import (decontamination, license_scan, line_dedup, minhash_dedup, packing, quality_rules, sharding,
+from churnflow.llm import (components, decontamination, license_scan, line_dedup, minhash_dedup, packing, quality_rules, sharding,
                            toxicity, url_filters)
+from churnflow.llm.common import materialise
 from churnflow.llm.components import connected_components
 from churnflow.llm.linear import fit_logistic, text_features
 from churnflow.session import shared_dir
@@ -40,6 +41,27 @@ def test_components_are_the_smallest_reachable_node(spark):
     assert connected_components(spark.createDataFrame([], "x long, y long")).count() == 0
 
 
+@pytest.mark.parametrize("stretch", [1, 40, 10_000])
+def test_components_do_not_depend_on_how_many_links_a_task_holds(spark, stretch):
+    rng = random.Random(5)
+    edges = [(rng.randrange(-300, 300), rng.randrange(-300, 300)) for _ in range(250)]
+    low = {node: node for edge in edges for node in edge if edge[0] != edge[1]}
+    for _ in low:
+        for a, b in edges:
+            if a != b:
+                low[a] = low[b] = min(low[a], low[b])
+    got = connected_components(spark.createDataFrame(edges, "x long, y long").repartition(5), stretch=stretch).collect()
+    assert sorted((r.node, r.component) for r in got) == sorted(low.items())
+
+
+def test_few_links_are_settled_at_once(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "materialise", lambda df, name: written.append(name) or materialise(df, name))
+    edges = spark.createDataFrame([(i, i + 1) for i in range(500)], "x long, y long")
+    assert {r.component for r in connected_components(edges).collect()} == {0}
+    assert len(written) == 3
+
+
 def test_steps_leave_no_used_tables_behind(spark):
     name = f"chain-{random.random()}"
     edges = spark.createDataFrame([(i, i + 1) for i in range(9)], "x long, y long")
